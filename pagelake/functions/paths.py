@@ -85,3 +85,14 @@ def blob_url(file_stem: Column | str, record_id: Column | str) -> Column:
         F.lit(f"/{IMAGE_FOLDER}/"),
         percent_encode(name),
     )
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)
+
+
+def zone_date_text(ts: Column | str, zone: str) -> Column:
+    """YYYY-MM-DD of an instant as seen in a time zone."""
+    return F.date_format(utc_date(F.from_utc_timestamp(_col(ts), zone)), "yyyy-MM-dd")

@@ -187,7 +187,8 @@ def field_profile(spark: SparkSession, tables_dir: str, entity: str = "clubs") -
     cells = []
     for name, type_ in spec.item_fields:
         is_text = type_ == "string"
-        value = F.col(name) if is_text else json.to_text(F.col(name))
+        nested = type_.startswith(("struct", "array", "map"))
+        value = json.to_text(F.col(name)) if nested else F.col(name).cast("string")
         value = F.when(F.col(name).isNotNull(), value)
         cells.append(F.struct(F.lit(name).alias("column"), value.alias("value"), F.lit(is_text).alias("is_text")))
     long = table.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
