@@ -258,3 +258,15 @@ def snapshot_fetch_land(spark: SparkSession, tables_dir: str, lake_dir: str | No
     return spark.read.parquet(pages_dir).select(
         "object_name", F.col("page_pos").cast("int"), F.col("page_no").cast("int"), "run_id", "attempt"
     )
+
+
+def landed_items(outcomes: DataFrame) -> DataFrame:
+    """Items of the pages that succeeded: the run, page, 0-based position, id and name."""
+    ok = outcomes.where(F.col("ok"))
+    items = ok.select(*PAGE_KEY, F.posexplode(json.get(json.parse(F.col("body")), "items", type_="array<variant>")).alias("item_pos", "item"))
+    return items.select(
+        *PAGE_KEY,
+        "item_pos",
+        json.get("item", "id", type_="bigint").alias("id"),
+        json.get("item", "name", type_="string").alias("name"),
+    )
