@@ -15,14 +15,15 @@ from pagelake.session import is_complete, new_work_dir
 from pagelake.sources import tables
 from pagelake.sources.lake import json_objects
 
-DAY_ORDER = [F.col("page_no").asc(), F.col("item_pos").asc(), F.col("file_name").asc()]
+def day_order():
+    return [F.col("page_no").asc(), F.col("item_pos").asc(), F.col("file_name").asc()]
 
 
 def day_items(lake: DataFrame, spec: EntitySpec) -> DataFrame:
     """The item of each id on each snapshot date: least page, position, object."""
     items = snapshots.snapshot_items(lake, spec)
     fields = [name for name, _ in spec.item_fields]
-    return latest_per_key(items, [spec.key_field, "file_date"], DAY_ORDER).select(*fields, "file_date", "file_name")
+    return latest_per_key(items, [spec.key_field, "file_date"], day_order()).select(*fields, "file_date", "file_name")
 
 
 def differs(spec: EntitySpec, left: str, right: str) -> Column:

@@ -10,6 +10,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagelake import sinks
 from pagelake.config import spec_for
@@ -374,7 +375,7 @@ def schema_drift_report(spark: SparkSession, tables_dir: str, entity: str = "pla
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc_trimmed(names: pd.Series) -> pd.Series:
     """Unicode NFC form with surrounding white space removed (Arrow batches)."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip())

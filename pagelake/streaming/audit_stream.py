@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagelake.plans.assets import NEWEST
+from pagelake.plans.assets import newest
 from pagelake.plans.audit import AUDIT_COLUMNS
 from pagelake.sinks.files import write_binary_files
 from pagelake.sources import recorded
@@ -110,7 +110,7 @@ def store_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stems, lak
     ok = batch.where(recorded.asset_stored(F.col("status"), F.col("item_id")))
     best = ok.groupBy("entity", "item_id").agg(
         F.max_by(F.struct("run_id", "fetch_id", "requested_at", F.length("body").cast("bigint").alias("size"),
-                          F.md5("body").alias("body_md5"), "body"), NEWEST).alias("w")
+                          F.md5("body").alias("body_md5"), "body"), newest()).alias("w")
     ).select(
         "entity", F.col("item_id").alias("id"),
         paths.image_path(stems[F.col("entity")], F.col("item_id")).alias("path"),
