@@ -270,3 +270,58 @@ def landed_items(outcomes: DataFrame) -> DataFrame:
         json.get("item", "id", type_="bigint").alias("id"),
         json.get("item", "name", type_="string").alias("name"),
     )
+
+
+def page_retry_rounds(
+    spark: SparkSession, tables_dir: str, max_rounds: int = 3, lake_dir: str | None = None
+) -> DataFrame:
+    """Re-request failed pages in bounded rounds, then land the completed snapshot.
+
+    The attempts of one run are its request rounds, in attempt order: a page
+    planned in any attempt that failed in round r is asked again in round r+1,
+    up to ``max_rounds``. Each planned page of a run and entity is reported
+    with the round it first succeeded in (NULL when the rounds ran out), and
+    the succeeded pages land as one snapshot object per run and entity, named
+    by the host date of the run's last round, in page order.
+    """
+    specs = tables.specs(spark, tables_dir)
+    responses = recorded.page_responses(spark, tables_dir)
+    attempts = F.broadcast(tables.table(spark, tables_dir, "extract_runs").select("run_id", "attempt", "host_date"))
+    plan = plan_pages(discover_page_totals(responses), specs)
+    outcomes = page_outcomes(plan, responses).where(F.col("attempt") <= max_rounds)
+    per_page = outcomes.groupBy("run_id", "entity", "page_no").agg(
+        F.min(F.when(F.col("ok"), F.col("attempt"))).alias("succeeded_round"),
+        F.max("attempt").alias("rounds_tried"),
+        F.min_by("fetch_id", F.when(F.col("ok"), F.col("attempt"))).alias("fetch_id"),
+    )
+    winners = outcomes.where("ok").join(
+        per_page.where(F.col("succeeded_round").isNotNull()).select(
+            "run_id", "entity", "page_no", F.col("succeeded_round").alias("attempt")
+        ),
+        ["run_id", "entity", "page_no", "attempt"],
+    )
+    last_round = outcomes.groupBy("run_id", "entity").agg(F.max("attempt").alias("attempt")).join(
+        attempts, ["run_id", "attempt"]
+    )
+    stems = _spec_column(specs, "file_stem")
+    landed = winners.join(last_round.select("run_id", "entity", "host_date"), ["run_id", "entity"]).select(
+        paths.snapshot_object_name(stems[F.col("entity")], F.col("host_date")).alias("object_name"),
+        "page_no",
+        "run_id",
+        "attempt",
+        F.col("requested_at").alias("landed_at"),
+        F.col("body").alias("content"),
+    )
+    landed = position_within(landed, ["object_name"], "page_no", "page_pos")
+    root = lake_dir or new_work_dir(spark, "lake")
+    (
+        landed.select("object_name", "page_pos", "landed_at", "content", "page_no", "run_id", "attempt")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("object_name")
+        .parquet(f"{root}/pages")
+    )
+    return per_page.select(
+        "run_id", "entity", "page_no", "rounds_tried", "succeeded_round",
+        F.col("succeeded_round").isNotNull().alias("succeeded"), "fetch_id",
+    )

@@ -411,3 +411,37 @@ def name_variants(spark: SparkSession, tables_dir: str, entity: str = "players")
         )
         .where(F.col("n_variants") >= 2)
     )
+
+
+def snapshot_relayout(spark: SparkSession, tables_dir: str, entity: str = "clubs", out_root: str | None = None) -> DataFrame:
+    """Rewrite an entity's snapshots as date-partitioned JSON lines.
+
+    Each valid snapshot goes to ``<prefix>raw/snapshot_date=<file_date>/`` as
+    one ``{"page_no": n, "page": {...}}`` object per line, the page unchanged
+    in value. Rewriting replaces only the dates written (dynamic partition
+    overwrite); snapshots with no real date or invalid JSON are left out and
+    listed in ``<prefix>raw/_relayout_rejected``. Returns the layout read back.
+    """
+    spec = spec_for(tables.specs(spark, tables_dir), entity)
+    lake = tables.lake(spark, tables_dir)
+    root = out_root or new_work_dir(spark, "lake")
+    target = f"{root}/{spec.prefix}raw"
+    pages = snapshots.pages_of(json_objects(lake, spec.prefix), spec.prefix, "skip")
+    line = F.to_json(F.struct(F.col("page_no").cast("int").alias("page_no"), F.col("page").alias("page")))
+    (
+        pages.select(line.alias("value"), F.col("file_date").alias("snapshot_date"))
+        .repartition("snapshot_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date")
+        .text(target)
+    )
+    sinks.write_table(snapshots.rejected_snapshots(lake, spec.prefix, mode="skip"), f"{target}/_relayout_rejected")
+    back = spark.read.schema("value string, snapshot_date string").text(target)
+    parsed = json.parse(F.col("value"))
+    return back.select(
+        F.col("snapshot_date").alias("file_date"),
+        json.get(parsed, "page_no", type_="int").alias("page_no"),
+        json.get(parsed, "page", "pagination", "pageCurrent", type_="bigint").alias("page_current"),
+        F.size(json.get(parsed, "page", "items", type_="array<variant>")).cast("int").alias("n_items"),
+    )
