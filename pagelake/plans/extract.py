@@ -193,7 +193,9 @@ def land_snapshots(
     attempts = F.broadcast(live_attempts(spark, tables_dir))
     totals = discover_page_totals(responses).join(attempts, ["run_id", "attempt"])
     plan = plan_pages(totals.select(*ATTEMPT_KEY, "page_total", "error"), specs)
-    outcomes = page_outcomes(plan, responses)
+    # Three outputs read the outcomes; a reliable checkpoint in the shared
+    # folder computes them once and cuts the lineage back to the raw logs.
+    outcomes = page_outcomes(plan, responses).checkpoint()
     counts = outcomes.groupBy(*ATTEMPT_KEY).agg(
         F.count(F.lit(1)).alias("n_planned"), F.count_if("ok").alias("n_ok")
     )
