@@ -31,7 +31,9 @@ def build_current(lake: DataFrame, spec: EntitySpec, mode: str = "strict", as_of
     """The current table of one entity, as a lazy plan with a single id shuffle."""
     items = snapshots.snapshot_items(lake, spec, mode)
     if as_of is not None:
-        items = items.where(F.col("file_date") <= F.lit(as_of))
+        # Undated snapshots pass the date filter so that a strict build still
+        # reaches them and fails; a lenient build keeps them, ranked last.
+        items = items.where((F.col("file_date") <= F.lit(as_of)) | F.col("file_date").isNull())
     return current_table(items, spec)
 
 

@@ -146,3 +146,12 @@ def test_global_rank_is_a_dense_total_order(spark):
     df = spark.range(0, 500).select((F.col("id") * 7919 % 500).alias("v")).repartition(7)
     ranked = global_rank(df, [F.col("v").desc()], "r").collect()
     assert sorted((r["r"], r["v"]) for r in ranked) == [(i + 1, 499 - i) for i in range(500)]
+
+
+def test_as_of_keeps_older_snapshots_and_fails_on_undated(spark):
+    lake = lake_rows(spark, MINI_LAKE)
+    got = {r["id"]: r["name"] for r in bronze.build_current(lake, CLUBS, as_of="2024-06-24").collect()}
+    assert got == {1: "Alpha", 2: "Beta", 3: "São Gama"}
+    undated = lake_rows(spark, {**MINI_LAKE, "clube/raw/latest.json": [page(1, 1, [{"id": 9}])]})
+    with pytest.raises(Exception, match="latest.json"):
+        bronze.build_current(undated, CLUBS, as_of="2024-06-24").collect()
