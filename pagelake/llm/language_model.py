@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagelake.llm.tables import stored
+from pagelake.llm.tables import by_chunk, stored
 from pagelake.llm.text import SPACE_WORDS, blocks, gram_hashes, mix, word_hashes
 from pagelake.sources.tables import table
 
@@ -143,14 +143,12 @@ def _summed(counted: DataFrame) -> DataFrame:
         counted.schema["doc_id"],
         T.StructField("held_out", T.BooleanType()),
         *(T.StructField(n, T.LongType()) for n in ("n_tokens", "n_known")),
-        T.StructField("logs", T.DoubleType()),
-        T.StructField("codes", T.BinaryType()),
-        T.StructField("levels", T.BinaryType()),
+        *(T.StructField(n, T.BinaryType()) for n in ("found", "known", "logs", "codes", "levels")),
     ])
 
     def rows(**values) -> pa.RecordBatch:
         size = len(next(iter(values.values())))
-        arrow = {"kind": pa.int32(), "held_out": pa.bool_(), "logs": pa.float64(), "codes": pa.binary(), "levels": pa.binary(), "doc_id": id_type[0]}
+        arrow = {"kind": pa.int32(), "held_out": pa.bool_(), "doc_id": id_type[0]} | dict.fromkeys(("found", "known", "logs", "codes", "levels"), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(values[n], arrow.get(n, pa.int64())) if n in values else pa.nulls(size, arrow.get(n, pa.int64())) for n in schema.names], names=schema.names)
 
     id_type: list = [None]
@@ -162,7 +160,7 @@ def _summed(counted: DataFrame) -> DataFrame:
             own = batch.filter(batch.column(7).is_valid())
             if own.num_rows:
                 zeros = np.zeros(own.num_rows, dtype=np.int64)
-                yield rows(kind=zeros, chunk=own.column(2), place=own.column(7).cast(pa.int64()), doc_id=own.column(8), held_out=own.column(9), n_tokens=own.column(10), n_known=zeros, logs=zeros)
+                yield rows(kind=zeros, chunk=own.column(2), place=own.column(7).cast(pa.int64()), doc_id=own.column(8), held_out=own.column(9), n_tokens=own.column(10))
             for row in batch.filter(batch.column(7).is_null()).select(["kind", "chunk", "high", "low", "places", "counts"]).to_pylist():
                 high, low = np.frombuffer(row["high"], np.uint16), np.frombuffer(row["low"], np.uint32)
                 codes = (high.astype(np.uint64) << np.uint64(32)) | low
@@ -192,8 +190,8 @@ def _summed(counted: DataFrame) -> DataFrame:
                 places = places >> 1
                 known = np.bincount(places, weights=counts * (totals[mine] > 0)).astype(np.int64)
                 summed = np.bincount(places, weights=counts * logs[mine])
-                found = np.flatnonzero(known)
-                yield rows(kind=np.zeros(len(found), np.int32), chunk=np.full(len(found), chunk), place=found, n_known=known[found], logs=summed[found])
+                found = np.flatnonzero(summed)
+                yield rows(kind=[0], chunk=[chunk], found=[found.astype(np.uint16).tobytes()], known=[known[found].astype(np.uint32).tobytes()], logs=[summed[found].tobytes()])
 
     return counted.mapInArrow(add, schema)
 
@@ -290,7 +288,19 @@ def score(docs: DataFrame, learning: Column) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums)], names=rows.names)
 
     judged = docs.select("doc_id", "text").mapInArrow(judge, rows)
-    summed = parts.where("kind = 0").groupBy("chunk", "place").agg(*[F.max(c).alias(c) for c in ("doc_id", "held_out", "n_tokens")], F.sum("n_known").alias("n_known"), F.sum("logs").alias("logs"))
+    fields = {f.name: f for f in parts.schema.fields}
+    result = T.StructType([*(fields[n] for n in ("doc_id", "held_out", "n_tokens", "n_known")), T.StructField("logs", T.DoubleType())])
+
+    def total(documents: pa.Table, found: pa.Table) -> pa.RecordBatch:
+        known, logs = np.zeros(CHUNK_DOCS, dtype=np.int64), np.zeros(CHUNK_DOCS)
+        for row in found.to_pylist():
+            places = np.frombuffer(row["found"], np.uint16)
+            known[places] += np.frombuffer(row["known"], np.uint32)
+            logs[places] += np.frombuffer(row["logs"], np.float64)
+        places = documents.column(1).to_numpy()
+        return pa.record_batch([*(documents.column(i).combine_chunks() for i in (2, 3, 4)), pa.array(known[places]), pa.array(logs[places])], names=result.names)
+
+    summed = by_chunk(parts.where("kind = 0").select("chunk", "place", "doc_id", "held_out", "n_tokens", "found", "known", "logs"), total, result)
     one_each = judged.groupBy("doc_id").agg(F.max("score").alias("score")).withColumnRenamed("doc_id", "judged_id")
     base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))
     return summed.join(one_each, summed["doc_id"].eqNullSafe(one_each["judged_id"])).select(

@@ -12,9 +12,9 @@ lists. The join solves it in steps that each leave fewer documents:
    merged by counting, the few long ones are probed by binary search for the
    documents that can still reach the overlap.
 3. What these links leave apart is compared exactly. Shingles within one
-   component are of no interest any more, so only documents most of whose
-   shingles also occur in another component remain; they meet in the lists of
-   their first shingles, where every link would show, and are searched again.
+   component are of no interest any more, so only documents that share enough
+   shingles with another component remain; they meet in the lists of their
+   rarest shingles, where every link would show, and are searched again.
 
 Groups of any size are cut into blocks, so no task grows with a group.
 """
@@ -29,9 +29,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from pagelake.llm.components import components
-from pagelake.llm.tables import small, stored
+from pagelake.llm.tables import by_chunk, small, stored
 from pagelake.llm.text import SPACE_WORDS, blocks, gram_hashes, mix, ranges_to_index, word_hashes
 from pagelake.sources.tables import table
 
@@ -139,13 +140,13 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
         if entries:
             yield lists(entries, chunk, id_type)
 
-    counted = T.StructType([*rows.fields[1:6], T.StructField("shared", T.LongType())])
+    counted = T.StructType([*rows.fields[1:6], T.StructField("found", T.BinaryType()), T.StructField("shared", T.BinaryType())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, places, chunks = [], [], []
         for batch in batches:
             own = batch.filter(batch.column(2).is_valid())
-            yield pa.RecordBatch.from_arrays([*own.columns[1:6], pa.array(np.zeros(own.num_rows, dtype=np.int64))], names=counted.names)
+            yield pa.RecordBatch.from_arrays([*own.columns[1:6], *[pa.nulls(own.num_rows, pa.binary())] * 2], names=counted.names)
             for row in batch.filter(batch.column(2).is_null()).to_pylist():
                 keys.append(np.frombuffer(row["shingles"], dtype=np.uint32) | np.uint64(row["list"] << 32))
                 places.append(np.frombuffer(row["places"], dtype=np.uint16))
@@ -160,15 +161,20 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
             at = np.minimum(np.searchsorted(repeated, key), len(repeated) - 1)
             shared = np.bincount(place[repeated[at] == key])
             found = np.flatnonzero(shared)
-            none = [pa.nulls(len(found), t) for t in (own.schema.field(3).type, pa.int64(), pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(found), chunk)), pa.array(found.astype(np.int32)), *none, pa.array(shared[found])], names=counted.names
-            )
-
+            none = [pa.nulls(1, t) for t in (pa.int32(), own.schema.field(3).type, pa.int64(), pa.int64())]
+            values = [pa.array([a.tobytes()], pa.binary()) for a in (found.astype(np.uint16), shared[found].astype(np.uint32))]
+            yield pa.RecordBatch.from_arrays([pa.array([chunk]), *none, *values], names=counted.names)
+
+    def total(documents: pa.Table, parts: pa.Table) -> pa.RecordBatch:
+        shared = np.zeros(1 << 16, dtype=np.int64)
+        for found, counts in zip(parts.column(5).to_pylist(), parts.column(6).to_pylist()):
+            shared[np.frombuffer(found, np.uint16)] += np.frombuffer(counts, np.uint32)
+        places = documents.column(1).to_numpy()
+        return pa.record_batch([*(documents.column(i).combine_chunks() for i in (2, 3, 4)), pa.array(shared[places])], names=result.names)
+
+    result = T.StructType([*rows.fields[3:6], T.StructField("shared", T.LongType())])
     inverted = docs.select("doc_id", "text").mapInArrow(invert, rows)
-    found = inverted.repartition(1 << bits, "list").mapInArrow(count, counted)
-    totals = found.groupBy("chunk", "place").agg(*[F.max(c).alias(c) for c in ("doc_id", "n_shingles", "code")], F.sum("shared").alias("shared"))
-    return totals.drop("chunk", "place")
+    return by_chunk(inverted.repartition(1 << bits, "list").mapInArrow(count, counted), total, result)
 
 
 class _Groups:
@@ -264,7 +270,7 @@ def _by_minimum(sets: DataFrame, seeds: list[int]) -> DataFrame:
     tasks = F.ceil(F.col("count") / BLOCK_DOCS)
     salt = F.pmod(F.xxhash64("doc_id", "seed"), tasks)
     blocked = keys.join(sizes, ["seed", "minimum"]).select("doc_id", F.xxhash64("seed", "minimum", salt).alias("block"))
-    return _search(sets.join(blocked, "doc_id"))
+    return _search(sets.join(small(stored(blocked, "blocks")), "doc_id"))
 
 
 SEEDS = 4
@@ -289,8 +295,12 @@ def _sets_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(build, schema)
 
 
-def _shingle_rows(sets: DataFrame, prefix: bool) -> DataFrame:
-    """One row per shingle; with ``prefix`` only the first ones, among which every link shows."""
+def _shingle_rows(sets: DataFrame, extra: float) -> DataFrame:
+    """One row for each of a set's first shingles in hash order.
+
+    So many are taken that linked sets share at least the fraction ``extra`` of
+    the smaller one's size among them; 1 takes all.
+    """
     schema = T.StructType([sets.schema["doc_id"], T.StructField("component", sets.schema["component"].dataType), T.StructField("n_shingles", T.LongType()), T.StructField("shingle", T.LongType())])
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -298,8 +308,7 @@ def _shingle_rows(sets: DataFrame, prefix: bool) -> DataFrame:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 own = [np.frombuffer(s, dtype=np.int64) for s in part.column(3).to_pylist()]
-                if prefix:
-                    own = [s[: len(s) - -(-SIMILAR_PERCENT * len(s) // 100) + 1] for s in own]
+                own = [s[: len(s) - -(-SIMILAR_PERCENT * len(s) // 100) + int(np.ceil(extra * len(s)))] for s in own]
                 rows = pa.array(np.repeat(np.arange(len(own)), [len(s) for s in own]))
                 yield pa.RecordBatch.from_arrays([*(part.column(i).take(rows) for i in range(3)), pa.array(np.concatenate(own))], names=schema.names)
 
@@ -307,42 +316,51 @@ def _shingle_rows(sets: DataFrame, prefix: bool) -> DataFrame:
 
 
 def _contested(rows: DataFrame) -> DataFrame:
-    """The shingles that documents of different components have, with their number of rows."""
-    return rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where("low < high")
+    """The shingles that documents of different components have."""
+    return rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
 
 
-def _labelled(sets: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sets with their ``component`` under the links, and the labels alone."""
+def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets with their ``component`` under the links."""
     labels = stored(components(links), "labels")
     joined = sets.drop("component").join(small(labels).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return joined.withColumn("component", F.coalesce("component", "doc_id")), labels
+    return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
 def set_links(sets: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect exactly the similar documents among ``sets``, as ``_sets_of`` makes them."""
     alone = sets.withColumn("component", F.col("doc_id"))
-    links = stored(_by_minimum(alone, [0, 1]), "links")
-    grouped, _ = _labelled(sets, links)
+    links = stored(_by_minimum(alone, [0]), "links")
+    grouped = _labelled(sets, links)
     heads = stored(grouped.where("doc_id = component"), "heads")
-    links = stored(links.unionByName(_by_minimum(heads, [2, 3])), "links")
-    grouped, _ = _labelled(sets, links)
+    links = stored(links.unionByName(_by_minimum(heads, [1, 2, 3])), "links")
+    grouped = _labelled(sets, links)
 
-    first = stored(_shingle_rows(grouped, prefix=True), "first")
-    apart = stored(first.join(_contested(first).select("shingle"), "shingle", "left_semi").select("doc_id").distinct(), "apart")
-    left = grouped.join(small(apart), "doc_id", "left_semi")
-    rows = _shingle_rows(left, prefix=False)
+    # A linked set in another component has at least three quarters of this one's size.
+    rows = _shingle_rows(grouped, extra=0.25)
     common = rows.join(_contested(rows).select("shingle"), "shingle", "left_semi").groupBy("doc_id", "n_shingles").count()
-    able = stored(common.where(F.col("count") * 100 >= F.col("n_shingles") * SIMILAR_PERCENT).select("doc_id"), "able")
+    able = stored(common.where(F.col("count") * 400 >= F.col("n_shingles") * SIMILAR_PERCENT).select("doc_id"), "able")
     if able.isEmpty():
         return links
     left = stored(grouped.join(small(able), "doc_id", "left_semi"), "left")
-    meeting = _shingle_rows(left, prefix=True)
+    rows = _shingle_rows(left, extra=1.0)
+    spread = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+    rarest = Window.partitionBy("doc_id").orderBy("members", "shingle")
+    first = F.col("n_shingles") - F.ceil(F.col("n_shingles") * SIMILAR_PERCENT / 100) + 1
+    elsewhere = F.sum((F.col("low") < F.col("high")).cast("long")).over(Window.partitionBy("doc_id"))
+    ranked = rows.join(spread, "shingle").withColumn("place", F.row_number().over(rarest)).withColumn("elsewhere", elsewhere)
+    ranked = ranked.where((F.col("place") <= first) & (F.col("low") < F.col("high")) & (F.col("elsewhere") * 100 >= F.col("n_shingles") * SIMILAR_PERCENT))
+    meeting = stored(ranked.select("doc_id", "shingle"), "meeting")
+    # Documents meet under the smallest one that has their shingle: mostly few for a whole family.
+    leaders = meeting.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members")).where("members > 1")
+    met = stored(meeting.join(leaders, "shingle").select("doc_id", "leader").distinct(), "met")
+    sizes = met.groupBy("leader").agg(F.count("*").alias("members"))
     tasks = F.ceil(F.col("members") / BLOCK_DOCS)
     own = F.pmod(F.xxhash64("doc_id"), tasks)
     pairs = F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1))
-    met = meeting.join(_contested(meeting), "shingle").select("doc_id", "shingle", own.alias("own"), pairs.alias("other"))
-    met = met.select("doc_id", F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("block")).distinct()
-    return links.unionByName(_search(left.join(met, "doc_id")))
+    met = met.join(sizes, "leader").select("doc_id", "leader", own.alias("own"), pairs.alias("other"))
+    met = met.select("doc_id", F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other")).alias("block")).distinct()
+    return links.unionByName(_search(left.join(small(stored(met, "blocks")), "doc_id")))
 
 
 def duplicate_components(docs: DataFrame) -> DataFrame:

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagelake.session import new_work_dir
 
@@ -25,3 +30,34 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 def small(frame: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored frame for broadcasting if it is short; else leave the join to a shuffle."""
     return F.broadcast(frame) if frame.limit(rows + 1).count() <= rows else frame
+
+
+def by_chunk(rows: DataFrame, total: Callable[[pa.Table, pa.Table], pa.RecordBatch], schema: T.StructType) -> DataFrame:
+    """Bring back together what a corpus-wide count found on each chunk of documents.
+
+    ``rows`` starts with ``chunk`` and ``place``. For every chunk, ``total`` gets
+    the rows of its documents and those without a place, which hold results.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, waiting = None, []
+
+        def solve() -> pa.RecordBatch:
+            table = pa.Table.from_batches(waiting)
+            documents = pc.is_valid(table.column(1))
+            return total(table.filter(documents), table.filter(pc.invert(documents)))
+
+        for batch in batches:
+            start = 0
+            for run in pc.run_end_encode(batch.column(0)).run_ends.to_pylist() if batch.num_rows else ():
+                value = batch.column(0)[start].as_py()
+                if value != chunk and waiting:
+                    yield solve()
+                    waiting = []
+                chunk = value
+                waiting.append(batch.slice(start, run - start))
+                start = run
+        if waiting:
+            yield solve()
+
+    return rows.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(gather, schema)
