@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagelake.session import new_work_dir
+
 # Rows per block when numbering inside a group; bounds the rows one window
 # task sorts however large a single group grows.
 DEFAULT_BLOCK = 1 << 16
@@ -43,19 +45,22 @@ def global_rank(df: DataFrame, order: list, out: str) -> DataFrame:
     """Add the 1-based position of each row in a total order over the whole frame.
 
     A window without a partition would pull every row into one task. Instead
-    the frame is range-partitioned by the order (a distributed sort), rows are
-    numbered inside each range, and each range is shifted by the sizes of the
-    ranges before it (one small row per partition).
+    the frame is range-partitioned by the order (a distributed sort) and stored
+    with the number of each range, so that every later step sees the same
+    ranges. Rows are numbered inside their range, and each range is shifted by
+    the sizes of those before it (one small row per range).
     """
     part = "_part"
-    sorted_df = df.orderBy(*order).withColumn(part, F.spark_partition_id())
+    path = new_work_dir(df.sparkSession, "ranges")
+    df.orderBy(*order).withColumn(part, F.spark_partition_id()).write.parquet(path)
+    ranges = df.sparkSession.read.parquet(path)
     local = F.row_number().over(Window.partitionBy(part).orderBy(*order))
-    numbered = sorted_df.withColumn("_rn", local)
-    sizes = sorted_df.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = ranges.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return (
-        numbered.join(offsets, part)
+        ranges.withColumn("_rn", local)
+        .join(offsets, part)
         .withColumn(out, F.col("_off") + F.col("_rn"))
         .drop(part, "_rn", "_off")
     )

@@ -30,7 +30,7 @@ from pagelake.functions import paths
 from pagelake.operators.ordinal import position_within
 from pagelake.sources.lake import json_objects
 
-MODES = ("strict", "lenient", "skip")
+MODES = ("strict", "undated", "lenient", "skip")
 
 
 def _reason(date_text: Column, file_date: Column, text_ok: Column) -> Column:
@@ -41,7 +41,7 @@ def _reason(date_text: Column, file_date: Column, text_ok: Column) -> Column:
     )
 
 
-def parsed_rows(rows: DataFrame, prefix: str | None = None, strict: bool = False) -> DataFrame:
+def parsed_rows(rows: DataFrame, prefix: str | None = None, strict: bool = False, dated: bool = True) -> DataFrame:
     """Parse each lake row once.
 
     Gives object_name, page_pos, landed_at, date_text, file_date (text of a real
@@ -50,7 +50,8 @@ def parsed_rows(rows: DataFrame, prefix: str | None = None, strict: bool = False
 
     With ``strict`` the parsed values raise an error naming the object when it
     has no real date or invalid JSON. The check lives inside the value that is
-    read anyway, so it costs no extra pass and no second parse.
+    read anyway, so it costs no extra pass and no second parse. Without
+    ``dated`` the name's date is taken as it stands, and may be missing.
     """
     parsed = json.parse(F.col("content"))
     whole = F.col("page_pos").isNull()
@@ -60,7 +61,7 @@ def parsed_rows(rows: DataFrame, prefix: str | None = None, strict: bool = False
     page = F.when(~whole, parsed)
     text_ok = F.when(whole, arr.isNotNull()).otherwise(page.isNotNull())
     if strict:
-        reason = _reason(date_text, file_date, text_ok)
+        reason = _reason(date_text, file_date, text_ok) if dated else F.when(~text_ok, F.lit("bad json"))
         message = F.concat(F.lit("invalid snapshot "), F.col("object_name"), F.lit(": "), reason)
         arr = F.when(reason.isNotNull(), F.raise_error(message)).otherwise(arr)
         page = F.when(reason.isNotNull(), F.raise_error(message)).otherwise(page)
@@ -69,7 +70,7 @@ def parsed_rows(rows: DataFrame, prefix: str | None = None, strict: bool = False
         "page_pos",
         "landed_at",
         date_text.alias("date_text"),
-        file_date.alias("file_date"),
+        (file_date if dated else date_text).alias("file_date"),
         arr.alias("_arr"),
         page.alias("_page"),
         text_ok.alias("text_ok"),
@@ -94,8 +95,9 @@ def pages_of(rows: DataFrame, prefix: str | None = None, mode: str = "strict", b
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    parsed = parsed_rows(rows, prefix, strict=mode == "strict")
-    if mode != "strict":
+    strict = mode in ("strict", "undated")
+    parsed = parsed_rows(rows, prefix, strict=strict, dated=mode != "undated")
+    if not strict:
         parsed = parsed.join(_bad_objects(parsed, mode), "object_name", "left_anti")
 
     kwargs = {"block": block} if block else {}

@@ -94,7 +94,7 @@ def snapshot_validation(spark: SparkSession, tables_dir: str, quarantine_dir: st
 def snapshot_scan(spark: SparkSession, tables_dir: str, entity: str = "clubs") -> DataFrame:
     """The page table of an entity: one row per stored page with lineage and pagination."""
     spec = spec_for(tables.specs(spark, tables_dir), entity)
-    pages = snapshots.snapshot_pages(tables.lake(spark, tables_dir), spec.prefix)
+    pages = snapshots.snapshot_pages(tables.lake(spark, tables_dir), spec.prefix, "undated")
     return pages.select(
         "file_name",
         "file_date",
@@ -105,15 +105,24 @@ def snapshot_scan(spark: SparkSession, tables_dir: str, entity: str = "clubs") -
     )
 
 
+def flat_items(spark: SparkSession, tables_dir: str, entity: str = "clubs") -> DataFrame:
+    """Every item of every page of an entity with its lineage, before any de-duplication."""
+    spec = spec_for(tables.specs(spark, tables_dir), entity)
+    items = snapshots.snapshot_items(tables.lake(spark, tables_dir), spec).drop("landed_at")
+    return items.withColumn("page_no", F.col("page_no").cast("int"))
+
+
 def pagination_key_rows(spark: SparkSession, tables_dir: str, entity: str = "clubs") -> DataFrame:
     """Each page's pagination object exploded into one row per key and value
-    (JSON text); a page without a pagination object gives one row of NULLs."""
+    (JSON text); a page without a pagination object gives one row of NULLs, one
+    with an empty object none."""
     spec = spec_for(tables.specs(spark, tables_dir), entity)
-    pages = snapshots.snapshot_pages(tables.lake(spark, tables_dir), spec.prefix)
-    return pages.select(
+    pages = snapshots.snapshot_pages(tables.lake(spark, tables_dir), spec.prefix, "undated")
+    keys = json.as_object(json.get("page", "pagination"))
+    return pages.where(keys.isNull() | (F.size(keys) > 0)).select(
         "file_name",
         F.col("page_no").cast("int").alias("page_no"),
-        F.explode_outer(json.as_object(json.get("page", "pagination"))).alias("key", "_v"),
+        F.explode_outer(keys).alias("key", "_v"),
     ).select("file_name", "page_no", "key", F.to_json("_v").alias("value"))
 
 
@@ -164,11 +173,13 @@ def daily_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_ids(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null ids per entity folder and date."""
-    items = _items_everywhere(tables.lake(spark, tables_dir))
-    return items.groupBy("top_folder", "file_date").agg(
-        F.approx_count_distinct(json.get("item", "id", type_="bigint"), rsd).cast("double").alias("approx_ids")
-    )
+    """HyperLogLog++ estimate of distinct non-null ids per entity folder and date,
+    0 for dates whose snapshots hold no item."""
+    lake = tables.lake(spark, tables_dir)
+    keys = ["top_folder", "file_date"]
+    dates = _valid_objects(lake).select(paths.top_folder("object_name").alias("top_folder"), "file_date").distinct()
+    ids = _items_everywhere(lake).groupBy(*keys).agg(F.approx_count_distinct(json.get("item", "id", type_="bigint"), rsd).alias("n"))
+    return dates.join(ids, keys, "left").select(*keys, F.coalesce("n", F.lit(0)).cast("double").alias("approx_ids"))
 
 
 def count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,19 +312,20 @@ def late_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _field_kinds(items: DataFrame, max_depth: int = 8) -> DataFrame:
+def _field_kinds(items: DataFrame) -> DataFrame:
     """Every field path of the items with its JSON kind: one row per value.
 
-    Nested objects are opened level by level; paths join keys with a NUL byte.
+    Nested objects are opened level by level until none is left; paths join
+    keys with a NUL byte.
     """
     level = items.select(
         F.explode(json.as_object("item")).alias("path", "value"), "file_date"
     ).select("path", "value", "file_date", F.lit(0).alias("depth"))
     levels = [level]
-    for depth in range(1, max_depth):
+    while not level.where(json.kind("value") == "object").isEmpty():
         level = level.where(json.kind("value") == "object").select(
             F.col("path"), F.explode(json.as_object("value")).alias("_k", "_v"), "file_date"
-        ).select(F.concat("path", F.lit("\u0000"), "_k").alias("path"), F.col("_v").alias("value"), "file_date", F.lit(depth).alias("depth"))
+        ).select(F.concat("path", F.lit("\u0000"), "_k").alias("path"), F.col("_v").alias("value"), "file_date", F.lit(len(levels)).alias("depth"))
         levels.append(level)
     out = levels[0]
     for lv in levels[1:]:
