@@ -142,6 +142,7 @@ def _viewed(docs: DataFrame, model: QualityModel | None) -> DataFrame:
 
 def fit(docs: DataFrame, labels: DataFrame, labelled: int = 4000, unlabelled: int = 2000) -> QualityModel:
     """Co-train on bounded samples of the rows with and without a ``quality`` label, picked by a hash of ``doc_id``."""
+    docs = docs.select("doc_id", "text", "source", "lang")
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
     place = F.xxhash64("doc_id")
     chosen = known.orderBy(place, "doc_id").limit(labelled)
