@@ -43,6 +43,9 @@ ITEM_FIELDS: dict[str, list[tuple[str, str]]] = {
     ],
 }
 
+# Item fields that hold the id of a record of another entity.
+REFERENCES = {"club": "clubs", "league": "leagues", "nation": "nations"}
+
 
 @dataclass(frozen=True)
 class EntitySpec:

@@ -47,6 +47,21 @@ def as_array(value: Column | str) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
+def elements_of(text: Column | str) -> Column:
+    """ARRAY<VARIANT> of a JSON array text, each element parsed by itself; NULL when it is not one."""
+    elements = F.transform(F.from_json(text, "array<string>"), parse)
+    return F.when(~F.exists(elements, lambda e: e.isNull()), elements)
+
+
+def array_of(text: Column | str, large: int = 1 << 24) -> Column:
+    """ARRAY<VARIANT> of a JSON array text of any size; NULL when it is not one.
+
+    One VARIANT has a size limit, so a text of more than ``large`` bytes that
+    does not parse as a whole is parsed element by element.
+    """
+    return F.coalesce(as_array(parse(text)), F.when(F.octet_length(text) > large, elements_of(text)))
+
+
 def as_object(value: Column | str) -> Column:
     """MAP<STRING, VARIANT> when the value is a JSON object, else NULL."""
     return F.try_variant_get(value, "$", "map<string,variant>")

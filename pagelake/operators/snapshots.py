@@ -41,7 +41,9 @@ def _reason(date_text: Column, file_date: Column, text_ok: Column) -> Column:
     )
 
 
-def parsed_rows(rows: DataFrame, prefix: str | None = None, strict: bool = False, dated: bool = True) -> DataFrame:
+def parsed_rows(
+    rows: DataFrame, prefix: str | None = None, strict: bool = False, dated: bool = True, keep: list[str] | None = None
+) -> DataFrame:
     """Parse each lake row once.
 
     Gives object_name, page_pos, landed_at, date_text, file_date (text of a real
@@ -51,17 +53,20 @@ def parsed_rows(rows: DataFrame, prefix: str | None = None, strict: bool = False
     With ``strict`` the parsed values raise an error naming the object when it
     has no real date or invalid JSON. The check lives inside the value that is
     read anyway, so it costs no extra pass and no second parse. Without
-    ``dated`` the name's date is taken as it stands, and may be missing.
+    ``dated`` the name's date is taken as it stands, and may be missing. Columns
+    named in ``keep`` are passed on.
     """
-    parsed = json.parse(F.col("content"))
     whole = F.col("page_pos").isNull()
     date_text = paths.date_text("object_name", prefix)
     file_date = F.when(paths.calendar_date(date_text).isNotNull(), date_text)
-    arr = F.when(whole, json.as_array(parsed))
-    page = F.when(~whole, parsed)
+    arr = F.when(whole, json.array_of("content"))
+    page = F.when(~whole, json.parse("content"))
     text_ok = F.when(whole, arr.isNotNull()).otherwise(page.isNotNull())
     if strict:
         reason = _reason(date_text, file_date, text_ok) if dated else F.when(~text_ok, F.lit("bad json"))
+        # A filter on names may run after this check, so the check looks at them itself.
+        read = F.col("object_name").endswith(".json") & F.col("object_name").startswith(prefix or "")
+        reason = F.when(read, reason)
         message = F.concat(F.lit("invalid snapshot "), F.col("object_name"), F.lit(": "), reason)
         arr = F.when(reason.isNotNull(), F.raise_error(message)).otherwise(arr)
         page = F.when(reason.isNotNull(), F.raise_error(message)).otherwise(page)
@@ -74,9 +79,20 @@ def parsed_rows(rows: DataFrame, prefix: str | None = None, strict: bool = False
         arr.alias("_arr"),
         page.alias("_page"),
         text_ok.alias("text_ok"),
+        *(keep or []),
     )
 
 
+def item_count() -> Column:
+    """Items on the pages of a parsed lake row; a page without an items array has none."""
+
+    def on_page(page: Column) -> Column:
+        return F.coalesce(F.size(json.get(page, "items", type_="array<variant>")), F.lit(0)).cast("bigint")
+
+    all_pages = F.aggregate("_arr", F.lit(0).cast("bigint"), lambda total, page: total + on_page(page))
+    return F.when(F.col("page_pos").isNull(), all_pages).otherwise(on_page(F.col("_page")))
+
+
 def _bad_objects(parsed: DataFrame, mode: str) -> DataFrame:
     """Objects a lenient or skipping read leaves out (one row per object)."""
     bad = ~F.col("text_ok")

@@ -19,6 +19,7 @@ from pagelake.operators.latest import latest_per_key
 from pagelake.operators.ordinal import global_rank
 from pagelake.session import new_work_dir
 from pagelake.sources import tables
+from pagelake.sources.lake import read_object_files
 
 
 def current_table(items: DataFrame, spec: EntitySpec) -> DataFrame:
@@ -45,15 +46,19 @@ def _root(spark: SparkSession, lake_root: str | None) -> str:
     return lake_root or new_work_dir(spark, "lake")
 
 
-def bronze_build(spark: SparkSession, tables_dir: str, entity: str = "clubs", lake_root: str | None = None) -> DataFrame:
+def bronze_build(
+    spark: SparkSession, tables_dir: str, entity: str = "clubs", lake_root: str | None = None, files: str | None = None
+) -> DataFrame:
     """Turn an entity's dated snapshot history into its current table and store it.
 
     Reads only '.json' objects below the entity prefix; a snapshot without a
     real date or with invalid JSON fails the job, naming it. The table replaces
-    the previous one at ``<lake_root>/<prefix>bronze``.
+    the previous one at ``<lake_root>/<prefix>bronze``. With ``files``, the
+    snapshots are the files below that folder instead of the lake page table.
     """
     spec = spec_for(tables.specs(spark, tables_dir), entity)
-    table = build_current(tables.lake(spark, tables_dir), spec)
+    lake = read_object_files(spark, files, spec.prefix) if files else tables.lake(spark, tables_dir)
+    table = build_current(lake, spec)
     path = sinks.write_table(table, bronze_path(_root(spark, lake_root), spec))
     return spark.read.parquet(path)
 

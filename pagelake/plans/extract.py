@@ -18,7 +18,9 @@ from pagelake.functions import paths
 from pagelake.operators.latest import latest_per_key
 from pagelake.operators.ordinal import position_within
 from pagelake.session import new_work_dir
+from pagelake.sinks.files import write_objects
 from pagelake.sources import recorded, tables
+from pagelake.sources.lake import LAKE_SCHEMA
 
 ATTEMPT_KEY = ["run_id", "attempt", "entity"]
 PAGE_KEY = [*ATTEMPT_KEY, "page_no"]
@@ -157,7 +159,7 @@ def asset_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     specs = tables.specs(spark, tables_dir)
     responses = recorded.page_responses(spark, tables_dir)
     ok_pages = responses.where((F.col("kind") == "page") & ~recorded.request_failed(F.col("status"), F.col("body")))
-    ok_pages = ok_pages.join(F.broadcast(live_attempts(spark, tables_dir).select("run_id", "attempt")), ["run_id", "attempt"])
+    ok_pages = ok_pages.join(live_attempts(spark, tables_dir).select("run_id", "attempt"), ["run_id", "attempt"])
     items = ok_pages.select(
         *PAGE_KEY, F.posexplode(json.get(json.parse(F.col("body")), "items", type_="array<variant>")).alias("item_pos", "item")
     )
@@ -171,26 +173,35 @@ def asset_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_snapshots(
-    spark: SparkSession, tables_dir: str, entities: list[str] | None = None, run_ids: list[int] | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    entities: list[str] | None = None,
+    run_ids: list[int] | None = None,
+    retries: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Plan the snapshot objects the recorded runs land.
 
     For every attempt that was not stopped and every entity, the succeeded
     planned pages in page order form one object named by the host date. An
     attempt whose probe errored, or whose planned pages all failed, lands
-    nothing and is reported. A later attempt replaces a same-name object whole.
+    nothing and is reported. One that planned no page lands an empty object. A
+    later attempt replaces a same-name object whole. ``retries`` are answers to
+    repeated page requests, with the columns of the page responses.
 
     Returns (pages, failures, rejects): the lake rows of the final objects
     (object_name, page_pos, page_no, run_id, attempt, landed_at, content), the
     attempts that landed nothing, and the failed pages.
     """
     specs = tables.specs(spark, tables_dir)
-    responses = recorded.page_responses(spark, tables_dir)
+    wanted = F.lit(True)
     if entities is not None:
-        responses = responses.where(F.col("entity").isin(entities))
+        wanted = wanted & F.col("entity").isin(entities)
     if run_ids is not None:
-        responses = responses.where(F.col("run_id").isin(run_ids))
-    attempts = F.broadcast(live_attempts(spark, tables_dir))
+        wanted = wanted & F.col("run_id").isin(run_ids)
+    responses = recorded.page_responses(spark, tables_dir, wanted)
+    if retries is not None:
+        responses = responses.unionByName(retries.where(wanted))
+    attempts = live_attempts(spark, tables_dir)
     totals = discover_page_totals(responses).join(attempts, ["run_id", "attempt"])
     plan = plan_pages(totals.select(*ATTEMPT_KEY, "page_total", "error"), specs)
     # Three outputs read the outcomes; a reliable checkpoint in the shared
@@ -223,29 +234,44 @@ def land_snapshots(
         per_attempt.where(F.col("failure").isNull()),
         "object_name",
         [F.col("started_at").desc(), F.col("run_id").desc(), F.col("attempt").desc()],
-    ).select(*ATTEMPT_KEY, "object_name", "landed_at")
-    landed = outcomes.where("ok").join(winners, ATTEMPT_KEY).select(
+    )
+    landed = outcomes.where("ok").join(winners.select(*ATTEMPT_KEY, "object_name", "landed_at"), ATTEMPT_KEY).select(
         "object_name", "page_no", "run_id", "attempt", "landed_at", F.col("body").alias("content")
     )
     landed = position_within(landed, ["object_name"], "page_no", "page_pos")
-    return landed, failures, failed_pages(outcomes)
+    none = F.lit(None).cast("int")
+    empty = winners.where(F.col("n_planned") == 0).select(
+        "object_name", none.alias("page_no"), "run_id", "attempt", "landed_at", F.lit("[]").alias("content"), none.alias("page_pos")
+    )
+    return landed.unionByName(empty), failures, failed_pages(outcomes)
+
+
+def read_landed(spark: SparkSession, pages_dir: str) -> DataFrame:
+    """The landed page table; empty when no object has landed yet."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LAKE_SCHEMA)
+    return spark.read.schema(f"{columns}, page_no int, run_id bigint, attempt int").parquet(pages_dir)
 
 
 def write_landing(spark: SparkSession, landed: DataFrame, failures: DataFrame, rejects: DataFrame, lake_dir: str) -> str:
-    """Store landed objects in the lake page table and the failure reports beside it.
+    """Store landed objects and the failure reports beside them.
 
-    The page table is partitioned by object name and written with dynamic
-    partition overwrite, so landing an object replaces that object only.
+    The page table (``pages``) is partitioned by object name and written with
+    dynamic partition overwrite, so landing an object replaces that object
+    only. Large objects are spread over several tasks. From there each object
+    is also written as one JSON array file below ``objects``, for readers
+    outside Spark.
     """
     pages_dir = f"{lake_dir}/pages"
     (
         landed.select("object_name", "page_pos", "landed_at", "content", "page_no", "run_id", "attempt")
-        .repartition("object_name")
+        .hint("rebalance", "object_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("object_name")
         .parquet(pages_dir)
     )
+    names = landed.select("object_name").distinct()
+    write_objects(read_landed(spark, pages_dir).join(names, "object_name", "left_semi"), f"{lake_dir}/objects")
     sinks.write_table(failures, f"{lake_dir}/_landing_failures")
     sinks.write_table(rejects, f"{lake_dir}/_failed_pages")
     return pages_dir
@@ -257,8 +283,8 @@ def snapshot_fetch_land(spark: SparkSession, tables_dir: str, lake_dir: str | No
     root = lake_dir or new_work_dir(spark, "lake")
     landed, failures, rejects = land_snapshots(spark, tables_dir)
     pages_dir = write_landing(spark, landed, failures, rejects, root)
-    return spark.read.parquet(pages_dir).select(
-        "object_name", F.col("page_pos").cast("int"), F.col("page_no").cast("int"), "run_id", "attempt"
+    return read_landed(spark, pages_dir).where(F.col("page_no").isNotNull()).select(
+        "object_name", "page_pos", "page_no", "run_id", "attempt"
     )
 
 
@@ -275,55 +301,34 @@ def landed_items(outcomes: DataFrame) -> DataFrame:
 
 
 def page_retry_rounds(
-    spark: SparkSession, tables_dir: str, max_rounds: int = 3, lake_dir: str | None = None
+    spark: SparkSession, tables_dir: str, max_rounds: int = 5, lake_dir: str | None = None
 ) -> DataFrame:
-    """Re-request failed pages in bounded rounds, then land the completed snapshot.
-
-    The attempts of one run are its request rounds, in attempt order: a page
-    planned in any attempt that failed in round r is asked again in round r+1,
-    up to ``max_rounds``. Each planned page of a run and entity is reported
-    with the round it first succeeded in (NULL when the rounds ran out), and
-    the succeeded pages land as one snapshot object per run and entity, named
-    by the host date of the run's last round, in page order.
+    """Re-request failed pages in bounded rounds, then land the completed snapshots.
+
+    Round 0 is the first request of every planned page. Each later round, up to
+    ``max_rounds``, asks again for the pages that still lack a good answer; its
+    answers come from the log of repeated requests. Then every attempt's good
+    pages land as in ``snapshot_fetch_land``, so an object holds the pages of
+    one attempt only.
+
+    Returns one row per planned page of the attempts that were not stopped:
+    rounds_tried, succeeded_round (NULL when the rounds ran out) and succeeded.
     """
     specs = tables.specs(spark, tables_dir)
+    retries = recorded.page_retries(spark, tables_dir, max_rounds)
+    landed, failures, rejects = land_snapshots(spark, tables_dir, retries=retries.drop("round"))
+    write_landing(spark, landed, failures, rejects, lake_dir or new_work_dir(spark, "lake"))
+
     responses = recorded.page_responses(spark, tables_dir)
-    attempts = F.broadcast(tables.table(spark, tables_dir, "extract_runs").select("run_id", "attempt", "host_date"))
-    plan = plan_pages(discover_page_totals(responses), specs)
-    outcomes = page_outcomes(plan, responses).where(F.col("attempt") <= max_rounds)
-    per_page = outcomes.groupBy("run_id", "entity", "page_no").agg(
-        F.min(F.when(F.col("ok"), F.col("attempt"))).alias("succeeded_round"),
-        F.max("attempt").alias("rounds_tried"),
-        F.min_by("fetch_id", F.when(F.col("ok"), F.col("attempt"))).alias("fetch_id"),
-    )
-    winners = outcomes.where("ok").join(
-        per_page.where(F.col("succeeded_round").isNotNull()).select(
-            "run_id", "entity", "page_no", F.col("succeeded_round").alias("attempt")
-        ),
-        ["run_id", "entity", "page_no", "attempt"],
-    )
-    last_round = outcomes.groupBy("run_id", "entity").agg(F.max("attempt").alias("attempt")).join(
-        attempts, ["run_id", "attempt"]
-    )
-    stems = _spec_column(specs, "file_stem")
-    landed = winners.join(last_round.select("run_id", "entity", "host_date"), ["run_id", "entity"]).select(
-        paths.snapshot_object_name(stems[F.col("entity")], F.col("host_date")).alias("object_name"),
-        "page_no",
-        "run_id",
-        "attempt",
-        F.col("requested_at").alias("landed_at"),
-        F.col("body").alias("content"),
-    )
-    landed = position_within(landed, ["object_name"], "page_no", "page_pos")
-    root = lake_dir or new_work_dir(spark, "lake")
-    (
-        landed.select("object_name", "page_pos", "landed_at", "content", "page_no", "run_id", "attempt")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("object_name")
-        .parquet(f"{root}/pages")
+    totals = discover_page_totals(responses).join(live_attempts(spark, tables_dir), ["run_id", "attempt"], "left_semi")
+    answers = responses.where(F.col("kind") == "page").withColumn("round", F.lit(0)).unionByName(retries)
+    good = ~recorded.request_failed(F.col("status"), F.col("body"))
+    rounds = answers.select(*PAGE_KEY, "round", good.alias("ok")).groupBy(*PAGE_KEY).agg(
+        F.max("round").alias("rounds_tried"), F.min(F.when(F.col("ok"), F.col("round"))).alias("succeeded_round")
     )
-    return per_page.select(
-        "run_id", "entity", "page_no", "rounds_tried", "succeeded_round",
-        F.col("succeeded_round").isNotNull().alias("succeeded"), "fetch_id",
+    return plan_pages(totals, specs).join(rounds, PAGE_KEY, "left").select(
+        *PAGE_KEY,
+        F.coalesce("rounds_tried", F.lit(0)).alias("rounds_tried"),
+        "succeeded_round",
+        F.col("succeeded_round").isNotNull().alias("succeeded"),
     )

@@ -3,25 +3,28 @@ resumable date-by-date replay of the current table."""
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagelake.config import EntitySpec, spec_for
+from pagelake.functions import paths
 from pagelake.operators import snapshots
 from pagelake.operators.latest import latest_per_key
 from pagelake.session import is_complete, new_work_dir
 from pagelake.sources import tables
 from pagelake.sources.lake import json_objects
 
+
 def day_order():
     return [F.col("page_no").asc(), F.col("item_pos").asc(), F.col("file_name").asc()]
 
 
-def day_items(lake: DataFrame, spec: EntitySpec) -> DataFrame:
+def day_items(lake: DataFrame, spec: EntitySpec, mode: str = "strict") -> DataFrame:
     """The item of each id on each snapshot date: least page, position, object."""
-    items = snapshots.snapshot_items(lake, spec)
+    items = snapshots.snapshot_items(lake, spec, mode)
     fields = [name for name, _ in spec.item_fields]
     return latest_per_key(items, [spec.key_field, "file_date"], day_order()).select(*fields, "file_date", "file_name")
 
@@ -104,53 +107,66 @@ def snapshot_diff(spark: SparkSession, tables_dir: str, entity: str = "clubs") -
     )
 
 
+def _dated_sources(lake: DataFrame, spec: EntitySpec) -> list[tuple[str, str]]:
+    """Each snapshot date with a name that stands for all snapshots up to it."""
+    rows = json_objects(lake, spec.prefix)
+    text = F.xxhash64("object_name", "page_pos", "content")
+    contents = rows.groupBy("object_name").agg(F.bit_xor(text).alias("code"), F.count("*").alias("n"))
+    dated = contents.withColumn("file_date", paths.date_text("object_name", spec.prefix))
+    codes = dated.groupBy("file_date").agg(F.sort_array(F.collect_list(F.struct("object_name", "code", "n"))).cast("string").alias("codes"))
+    name, out = "", []
+    for row in snapshot_dates(lake, spec).join(codes, "file_date").orderBy("file_date").collect():
+        name = hashlib.sha256((name + row["codes"]).encode()).hexdigest()[:16]
+        out.append((row["file_date"], name))
+    return out
+
+
 def daily_backfill(
     spark: SparkSession, tables_dir: str, entity: str = "clubs", work_dir: str | None = None
 ) -> DataFrame:
     """Replay the snapshot history one date at a time into the current table.
 
-    The day items are materialised once, partitioned by date, so each step
-    reads only its own date. After each date the table and that date's counts
-    are written below ``work_dir``; a rerun with the same folder resumes after
-    the last date whose counts were committed. Each step is a distributed job;
-    only the list of dates passes through the driver.
+    After each date the table (``state``) and that date's counts (``stats``)
+    are written below ``work_dir``, in folders named by the date and by the
+    snapshots up to it. A rerun with the same folder therefore resumes after
+    the last completed date, and repeats the dates from the first one whose
+    snapshots are new or changed. Each step is a distributed job; only the list
+    of dates passes through the driver.
     """
     spec = spec_for(tables.specs(spark, tables_dir), entity)
     key = spec.key_field
     fields = [name for name, _ in spec.item_fields]
     root = work_dir or new_work_dir(spark, "backfill")
     lake = tables.lake(spark, tables_dir)
+    stats_schema = "file_date string, ids_total bigint, ids_new bigint, ids_changed bigint"
 
-    items_dir = f"{root}/day_items"
+    steps = _dated_sources(lake, spec)
+    if not steps:
+        return spark.createDataFrame([], stats_schema)
+    stats = {date: f"{root}/stats/{date}-{name}" for date, name in steps}
+    missing = [date for date, _ in steps if not is_complete(spark, stats[date])]
     items = day_items(lake, spec)
-    if not is_complete(spark, items_dir):
-        items.write.mode("overwrite").partitionBy("file_date").parquet(items_dir)
-    dates = sorted(r[0] for r in snapshot_dates(lake, spec).collect())
-    stats_schema = "ids_total bigint, ids_new bigint, ids_changed bigint, file_date string"
+    items_dir = f"{root}/day_items/{steps[-1][1]}"
+    if missing and not is_complete(spark, items_dir):
+        items.where(F.col("file_date").isin(missing)).write.mode("overwrite").partitionBy("file_date").parquet(items_dir)
 
     previous: str | None = None
-    for d in dates:
-        state_dir = f"{root}/state/file_date={d}"
-        stats_dir = f"{root}/stats/file_date={d}"
-        if is_complete(spark, stats_dir):
-            previous = state_dir
-            continue
-        day = spark.read.schema(items.schema).parquet(items_dir).where(F.col("file_date") == F.lit(d))
-        day = day.select(*fields, "file_name", "file_date")
-        prev = spark.createDataFrame([], day.schema) if previous is None else spark.read.schema(day.schema).parquet(previous)
-        same_key = F.col(f"cur.{key}").eqNullSafe(F.col(f"prev.{key}"))
-        joined = day.alias("cur").join(prev.alias("prev"), same_key, "left")
-        day_stats = joined.agg(
-            F.count_if(F.col("prev.file_date").isNull()).alias("ids_new"),
-            F.count_if(F.col("prev.file_date").isNotNull() & differs(spec, "cur", "prev")).alias("ids_changed"),
-        )
-        kept = prev.alias("prev").join(day.alias("cur"), same_key, "left_anti")
-        kept.unionByName(day).write.mode("overwrite").parquet(state_dir)
-        total = spark.read.parquet(state_dir).count()
-        day_stats.select(F.lit(total).cast("bigint").alias("ids_total"), "ids_new", "ids_changed").write.mode(
-            "overwrite"
-        ).parquet(stats_dir)
+    for date, name in steps:
+        state_dir = f"{root}/state/{date}-{name}"
+        if date in missing:
+            day = spark.read.schema(items.schema).parquet(items_dir).where(F.col("file_date") == F.lit(date))
+            day = day.select(*fields, "file_name", "file_date")
+            prev = spark.createDataFrame([], day.schema) if previous is None else spark.read.schema(day.schema).parquet(previous)
+            same_key = F.col(f"cur.{key}").eqNullSafe(F.col(f"prev.{key}"))
+            joined = day.alias("cur").join(prev.alias("prev"), same_key, "left")
+            new = F.col("prev.file_date").isNull()
+            kept = prev.alias("prev").join(day.alias("cur"), same_key, "left_anti")
+            kept.unionByName(day).write.mode("overwrite").parquet(state_dir)
+            joined.agg(
+                F.lit(date).alias("file_date"),
+                F.lit(spark.read.parquet(state_dir).count()).cast("bigint").alias("ids_total"),
+                F.count_if(new).alias("ids_new"),
+                F.count_if(~new & differs(spec, "cur", "prev")).alias("ids_changed"),
+            ).write.mode("overwrite").parquet(stats[date])
         previous = state_dir
-    if not dates:
-        return spark.createDataFrame([], "file_date string, ids_total bigint, ids_new bigint, ids_changed bigint")
-    return spark.read.schema(stats_schema).parquet(f"{root}/stats").select("file_date", "ids_total", "ids_new", "ids_changed")
+    return spark.read.schema(stats_schema).parquet(*stats.values())

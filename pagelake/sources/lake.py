@@ -18,6 +18,8 @@ Files in the original one-array-per-object layout are read whole with
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,20 +58,17 @@ def json_objects(lake: DataFrame, prefix: str | None = None) -> DataFrame:
 
 def _relative_to(root: str, path: Column) -> Column:
     """A file URI made relative to a root folder, undoing URI encoding."""
-    root_uri = root.rstrip("/")
+    store = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    for scheme_root in {root_uri, f"file:{root_uri}", f"file://{root_uri}"}:
-        decoded = F.when(decoded.startswith(scheme_root + "/"), F.substr(decoded, F.lit(len(scheme_root) + 2))).otherwise(decoded)
-    return decoded
+    return F.substr(F.regexp_replace(decoded, store, ""), F.lit(len(re.sub(store, "", root).rstrip("/")) + 2))
 
 
 def read_object_files(spark: SparkSession, root: str, prefix: str = "", glob: str | None = None) -> DataFrame:
     """Read every file below ``root/prefix`` whole, as page-table rows.
 
     The object name is the file path below the root; ``landed_at`` is the file's
-    modification time. Each file is one row, read by one task, so very large
-    single-array files should be rewritten as a page table
-    (``sinks.lake.write_page_table``) once.
+    modification time. Each file is one row, read by one task, so a lake of very
+    large files is better kept as a page table.
     """
     reader = spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True)
     if glob:

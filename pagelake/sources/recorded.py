@@ -30,9 +30,21 @@ def once_per_fetch(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["fetch_id"])
 
 
-def page_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probe and page responses, one row per request."""
-    return once_per_fetch(tables.table(spark, tables_dir, "page_fetches").select(*PAGE_COLUMNS))
+def page_responses(spark: SparkSession, tables_dir: str, condition: Column | None = None) -> DataFrame:
+    """Probe and page responses, one row per request.
+
+    Copies are equal, so a condition is applied before they are dropped and
+    reaches the scan.
+    """
+    rows = tables.table(spark, tables_dir, "page_fetches").select(*PAGE_COLUMNS)
+    return once_per_fetch(rows if condition is None else rows.where(condition))
+
+
+def page_retries(spark: SparkSession, tables_dir: str, max_rounds: int) -> DataFrame:
+    """Answers to repeated page requests of the first rounds: page response columns and ``round``."""
+    rows = tables.table(spark, tables_dir, "page_retries").where(F.col("round") <= max_rounds)
+    rows = rows.withColumnRenamed("retry_id", "fetch_id").withColumn("kind", F.lit("page"))
+    return once_per_fetch(rows.select(*PAGE_COLUMNS, "round"))
 
 
 def asset_responses(spark: SparkSession, tables_dir: str, with_body: bool = False) -> DataFrame:
