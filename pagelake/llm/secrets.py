@@ -174,15 +174,16 @@ def redact(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
     Rows and columns stay as they are otherwise, clean documents entirely.
     """
     found = _found(docs, false_share).where("good").groupBy("doc_id", "text_code")
-    words = stored(found.agg(F.collect_set("word").alias("words")), "secrets").select(F.col("doc_id").alias("found_id"), "text_code", "words")
-    same = docs["doc_id"].eqNullSafe(F.col("found_id")) & (F.xxhash64(docs["text"]) == F.col("text_code"))
-    longest_first = F.reverse(F.array_sort(F.transform("words", lambda w: F.struct(F.length(w).alias("size"), w.alias("word")))))
+    found = stored(found.agg(F.collect_set("word").alias("words")), "secrets")
+    words = found["words"]
+    same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_code"])
+    longest_first = F.reverse(F.array_sort(F.transform(words, lambda w: F.struct(F.length(w).alias("size"), w.alias("word")))))
     clean = F.aggregate(longest_first, docs["text"], lambda text, w: F.replace(text, w["word"], F.lit(REDACTED)))
-    text = F.when(F.col("words").isNull(), docs["text"]).otherwise(clean).alias("text")
-    joined = docs.join(small(words), same, "left")
+    text = F.when(words.isNull(), docs["text"]).otherwise(clean).alias("text")
+    joined = docs.join(small(found), same, "left")
     columns = [text if c == "text" else docs[c] for c in docs.columns]
     if "n_chars" in docs.columns:
-        changed = F.when(F.col("words").isNull(), docs["n_chars"]).otherwise(F.length(clean))
+        changed = F.when(words.isNull(), docs["n_chars"]).otherwise(F.length(clean))
         columns[docs.columns.index("n_chars")] = changed.cast(docs.schema["n_chars"].dataType).alias("n_chars")
     return joined.select(columns)
 

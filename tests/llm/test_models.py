@@ -104,9 +104,10 @@ def test_secret_spans(leaky):
 
 
 def test_redaction_leaves_clean_rows_alone(leaky):
+    leaky = leaky.withColumns({"words": F.lit(1), "text_code": F.lit(None).cast("string")})  # names of inner columns
     cleaned = secrets.redact(leaky)
     assert cleaned.columns == leaky.columns and cleaned.count() == leaky.count()
     rows = cleaned.collect()
     assert not any(k in (r["text"] or "") for r in rows for k in KEYS)
-    assert [tuple(r) for r in rows if r["doc_id"] == 103] == [(103, "plain words only", 16, "x")] * 2
+    assert [tuple(r) for r in rows if r["doc_id"] == 103] == [(103, "plain words only", 16, "x", 1, None)] * 2
     assert all(r["n_chars"] == len(r["text"]) for r in rows if r["doc_id"] < 100)
