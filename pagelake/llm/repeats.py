@@ -16,18 +16,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelake.llm.tables import small, stored
+from pagelake.llm.tables import runs, small, stored
 from pagelake.llm.text import blocks, prefix_codes, ranges_to_index, span_hashes
 from pagelake.sources.tables import table
 
 PASSAGE_BYTES = 200
 RUN_BYTES = 64
-SHARD_BYTES = 4 << 20
-LIST_WINDOWS = 1 << 22
+SHARD_BYTES = 2 << 20
+LIST_WINDOWS = 1 << 20
+#: Tasks that merge lists; with more lists than this, a task takes several, one after the other.
+MERGE_TASKS = 1 << 14
 _STEP = 64
 
 
@@ -212,9 +215,10 @@ def _shards(pieces: DataFrame, length: int, bits: int) -> DataFrame:
             many, flags = 1 << bits, np.zeros(len(data), dtype=bool)
             flags[repeated] = True
             about = [np.array(codes, np.int64).tobytes(), sizes.tobytes(), np.array(copies, np.int64).tobytes(), np.packbits(flags).tobytes()]
-            columns = [pa.array([*range(many), shard % many], pa.int32()), pa.array([shard] * (many + 1))]
-            columns += [pa.array([a[x:y].tobytes() for x, y in zip(cuts, cuts[1:])] + [None], pa.binary()) for a in (hashes, windows)]
-            columns += [pa.array([None] * many + [value], pa.binary()) for value in about]
+            filled = [(number, a, b) for number, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            columns = [pa.array([*(f[0] for f in filled), shard % many], pa.int32()), pa.array([shard] * (len(filled) + 1))]
+            columns += [pa.array([values[a:b].tobytes() for _, a, b in filled] + [None], pa.binary()) for values in (hashes, windows)]
+            columns += [pa.array([None] * len(filled) + [value], pa.binary()) for value in about]
             return pa.RecordBatch.from_arrays(columns, names=["list", "shard", "hashes", "places", "codes", "sizes", "copies", "repeated"])
 
         for batch in batches:
@@ -234,23 +238,23 @@ def _merge(lists: DataFrame, length: int) -> DataFrame:
     """Repeats across shards, then all removed spans of every piece: ``code`` and ``spans``."""
 
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = []
-        for batch in batches:
-            about = batch.filter(batch.column(2).is_null())
-            if about.num_rows:
-                yield pa.RecordBatch.from_arrays(about.select(["shard", "places", "codes", "sizes", "copies", "repeated"]).columns, names=names)
-            for row in batch.filter(batch.column(2).is_valid()).select(["shard", "hashes", "places"]).to_pylist():
-                runs.append((row["shard"], np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["places"], np.uint32)))
-        if not runs:
-            return
-        ordered = np.sort(np.concatenate([r[1] for r in runs]))
-        shared = ordered[1:][ordered[1:] == ordered[:-1]]
-        if len(shared):
-            for shard, hashes, places in runs:
+        for rows in runs(batches):
+            shards = pc.is_null(rows["hashes"])
+            yield from rows.filter(shards).select(names).to_batches()
+            parts = rows.filter(pc.invert(shards)).select(["shard", "hashes", "places"]).to_pylist()
+            if not parts:
+                continue
+            ordered = np.concatenate([np.frombuffer(p["hashes"], np.uint64) for p in parts])
+            ordered.sort()
+            shared = ordered[1:][ordered[1:] == ordered[:-1]]
+            if not len(shared):
+                continue
+            for part in parts:
+                hashes = np.frombuffer(part["hashes"], np.uint64)
                 at = np.minimum(np.searchsorted(shared, hashes), len(shared) - 1)
-                found = places[shared[at] == hashes]
+                found = np.frombuffer(part["places"], np.uint32)[shared[at] == hashes]
                 if len(found):
-                    yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([found.tobytes()], pa.binary()), *[pa.nulls(1, pa.binary())] * 4], names=names)
+                    yield pa.RecordBatch.from_arrays([pa.array([part["shard"]]), pa.array([found.tobytes()], pa.binary()), *[pa.nulls(1, pa.binary())] * 4], names=names)
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, parts = None, []
@@ -299,12 +303,12 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES, run: int = RUN_
     chosen = found.groupBy("code").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("copies"), F.max("size").alias("size"))
     chosen = stored(chosen.select("first.*", "code", "copies", "size"), "chosen")
     total = chosen.agg(F.sum("size")).first()[0] or 0
-    bits = min(16, max(2, int(total / LIST_WINDOWS).bit_length()))
+    bits = min(20, max(2, int(total / LIST_WINDOWS).bit_length()))
     wanted = stored(chosen.groupBy("key").agg(F.collect_list(F.struct("start", "code", "copies", "size")).alias("wanted")), "wanted")
     one_each = F.explode("wanted").alias("w")
     pieces = texts.dropDuplicates(["key"]) if _repeats(found) else texts
     pieces = pieces.join(small(wanted), "key").select("text", one_each).select("w.code", "w.copies", F.substring(whole, F.col("w.start") + 1, F.col("w.size")).alias("content"))
-    lists = _shards(pieces, length, bits).repartition(1 << bits, "list")
+    lists = _shards(pieces, length, bits).repartition(min(1 << bits, MERGE_TASKS), "list").sortWithinPartitions("list")
     spans = stored(_merge(lists, length).where(F.size("spans") > 0), "spans")
     placed = found.select("key", F.col("start").alias("at"), "code").distinct().join(small(spans), "code").select("key", "at", F.explode("spans").alias("s"))
     return placed.select("key", (F.col("at") + F.col("s.start")).alias("start"), (F.col("at") + F.col("s.end")).alias("end"))

@@ -32,6 +32,23 @@ def small(frame: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(frame) if frame.limit(rows + 1).count() <= rows else frame
 
 
+def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """One table for every run of rows with the same value in the first column."""
+    value, waiting = None, []
+    for batch in batches:
+        start = 0
+        for end in pc.run_end_encode(batch.column(0)).run_ends.to_pylist() if batch.num_rows else ():
+            own = batch.column(0)[start].as_py()
+            if own != value and waiting:
+                yield pa.Table.from_batches(waiting)
+                waiting = []
+            value = own
+            waiting.append(batch.slice(start, end - start))
+            start = end
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def by_chunk(rows: DataFrame, total: Callable[[pa.Table, pa.Table], pa.RecordBatch], schema: T.StructType) -> DataFrame:
     """Bring back together what a corpus-wide count found on each chunk of documents.
 
@@ -40,24 +57,8 @@ def by_chunk(rows: DataFrame, total: Callable[[pa.Table, pa.Table], pa.RecordBat
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, waiting = None, []
-
-        def solve() -> pa.RecordBatch:
-            table = pa.Table.from_batches(waiting)
-            documents = pc.is_valid(table.column(1))
-            return total(table.filter(documents), table.filter(pc.invert(documents)))
-
-        for batch in batches:
-            start = 0
-            for run in pc.run_end_encode(batch.column(0)).run_ends.to_pylist() if batch.num_rows else ():
-                value = batch.column(0)[start].as_py()
-                if value != chunk and waiting:
-                    yield solve()
-                    waiting = []
-                chunk = value
-                waiting.append(batch.slice(start, run - start))
-                start = run
-        if waiting:
-            yield solve()
+        for chunk in runs(batches):
+            documents = pc.is_valid(chunk.column(1))
+            yield total(chunk.filter(documents), chunk.filter(pc.invert(documents)))
 
     return rows.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(gather, schema)
