@@ -29,7 +29,7 @@ PASSAGE_BYTES = 200
 RUN_BYTES = 64
 SHARD_BYTES = 2 << 20
 LIST_WINDOWS = 1 << 20
-#: Tasks that merge lists; with more lists than this, a task takes several, one after the other.
+#: Most tasks that merge lists; each takes its lists one after the other.
 MERGE_TASKS = 1 << 14
 _STEP = 64
 
@@ -197,6 +197,17 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _LISTS = "list int, shard long, hashes binary, places binary, codes binary, sizes binary, copies binary, repeated binary"
 
 
+def _seven_bytes(hashes: np.ndarray) -> bytes:
+    """Hashes without their first byte, which all hashes of a list share."""
+    return hashes.view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
+
+
+def _from_seven_bytes(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) // 7, 8), dtype=np.uint8)
+    whole[:, :7] = np.frombuffer(data, np.uint8).reshape(-1, 7)
+    return whole.view(np.uint64)[:, 0]
+
+
 def _shards(pieces: DataFrame, length: int, bits: int) -> DataFrame:
     """Suffix arrays over shards of pieces; per list the fingerprints of a shard's different windows, and one row on the shard."""
 
@@ -217,7 +228,7 @@ def _shards(pieces: DataFrame, length: int, bits: int) -> DataFrame:
             about = [np.array(codes, np.int64).tobytes(), sizes.tobytes(), np.array(copies, np.int64).tobytes(), np.packbits(flags).tobytes()]
             filled = [(number, a, b) for number, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             columns = [pa.array([*(f[0] for f in filled), shard % many], pa.int32()), pa.array([shard] * (len(filled) + 1))]
-            columns += [pa.array([values[a:b].tobytes() for _, a, b in filled] + [None], pa.binary()) for values in (hashes, windows)]
+            columns += [pa.array([f(values[a:b]) for _, a, b in filled] + [None], pa.binary()) for f, values in ((_seven_bytes, hashes), (np.ndarray.tobytes, windows))]
             columns += [pa.array([None] * len(filled) + [value], pa.binary()) for value in about]
             return pa.RecordBatch.from_arrays(columns, names=["list", "shard", "hashes", "places", "codes", "sizes", "copies", "repeated"])
 
@@ -244,13 +255,13 @@ def _merge(lists: DataFrame, length: int) -> DataFrame:
             parts = rows.filter(pc.invert(shards)).select(["shard", "hashes", "places"]).to_pylist()
             if not parts:
                 continue
-            ordered = np.concatenate([np.frombuffer(p["hashes"], np.uint64) for p in parts])
+            ordered = np.concatenate([_from_seven_bytes(p["hashes"]) for p in parts])
             ordered.sort()
             shared = ordered[1:][ordered[1:] == ordered[:-1]]
             if not len(shared):
                 continue
             for part in parts:
-                hashes = np.frombuffer(part["hashes"], np.uint64)
+                hashes = _from_seven_bytes(part["hashes"])
                 at = np.minimum(np.searchsorted(shared, hashes), len(shared) - 1)
                 found = np.frombuffer(part["places"], np.uint32)[shared[at] == hashes]
                 if len(found):
@@ -303,12 +314,13 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES, run: int = RUN_
     chosen = found.groupBy("code").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("copies"), F.max("size").alias("size"))
     chosen = stored(chosen.select("first.*", "code", "copies", "size"), "chosen")
     total = chosen.agg(F.sum("size")).first()[0] or 0
-    bits = min(20, max(2, int(total / LIST_WINDOWS).bit_length()))
+    bits = min(20, max(8, int(total / LIST_WINDOWS).bit_length()))
+    tasks = min(MERGE_TASKS, max(4, 2 * total // LIST_WINDOWS))
     wanted = stored(chosen.groupBy("key").agg(F.collect_list(F.struct("start", "code", "copies", "size")).alias("wanted")), "wanted")
     one_each = F.explode("wanted").alias("w")
     pieces = texts.dropDuplicates(["key"]) if _repeats(found) else texts
     pieces = pieces.join(small(wanted), "key").select("text", one_each).select("w.code", "w.copies", F.substring(whole, F.col("w.start") + 1, F.col("w.size")).alias("content"))
-    lists = _shards(pieces, length, bits).repartition(min(1 << bits, MERGE_TASKS), "list").sortWithinPartitions("list")
+    lists = _shards(pieces, length, bits).repartition(tasks, "list").sortWithinPartitions("list")
     spans = stored(_merge(lists, length).where(F.size("spans") > 0), "spans")
     placed = found.select("key", F.col("start").alias("at"), "code").distinct().join(small(spans), "code").select("key", "at", F.explode("spans").alias("s"))
     return placed.select("key", (F.col("at") + F.col("s.start")).alias("start"), (F.col("at") + F.col("s.end")).alias("end"))
