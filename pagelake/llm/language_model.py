@@ -24,14 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagelake.llm.tables import by_chunk, stored
+from pagelake.llm.tables import by_chunk, runs, stored
 from pagelake.llm.text import SPACE_WORDS, blocks, gram_hashes, mix, word_hashes
 from pagelake.sources.tables import table
 
 END = mix(np.array([7], dtype=np.uint64))[0]
 CHUNK_TOKENS = 1 << 22
 CHUNK_DOCS = 1 << 15
-LIST_ENTRIES = 1 << 22
+LIST_ENTRIES = 1 << 21
 #: The filter has this many 64-bit cells at most (64 MB); an entry sets 4 bits of one cell.
 FILTER_CELLS = 1 << 23
 PAIR_WEIGHT = 0.7
@@ -80,7 +80,7 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _counted(docs: DataFrame, learning: Column) -> DataFrame:
     """Per list and chunk the distinct words and pairs with counts, and one row per document."""
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(12, max(2, int(size / 6 / LIST_ENTRIES).bit_length()))
+    bits = min(14, max(2, int(size / 6 / LIST_ENTRIES).bit_length()))
     schema = T.StructType([
         T.StructField("list", T.IntegerType()),
         T.StructField("kind", T.IntegerType()),
@@ -153,7 +153,7 @@ def _summed(counted: DataFrame) -> DataFrame:
 
     id_type: list = [None]
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: dict[int, list] = {1: [], 2: []}
         for batch in batches:
             id_type[0] = batch.column(8).type
@@ -193,7 +193,11 @@ def _summed(counted: DataFrame) -> DataFrame:
                 found = np.flatnonzero(summed)
                 yield rows(kind=[0], chunk=[chunk], found=[found.astype(np.uint16).tobytes()], known=[known[found].astype(np.uint32).tobytes()], logs=[summed[found].tobytes()])
 
-    return counted.mapInArrow(add, schema)
+    def add_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in runs(batches):
+            yield from add(own.to_batches())
+
+    return counted.sortWithinPartitions("list").mapInArrow(add_each, schema)
 
 
 def _filter(levels: DataFrame) -> FrequencyFilter:
