@@ -1,9 +1,9 @@
 """Scoring documents with a bigram model kept in a log-frequency Bloom filter.
 
-The filter holds each frequent word and word pair once per level of its
-quantised count (a count c has the level floor(log2 c)). Asking for level after
-level until one is missing gives the count back to within a factor of two,
-without storing any word. A word's probability mixes that of the pair with that
+The filter holds each learned word and word pair once per level of its
+quantised count (a count c has the level 1 + floor(log2 c)). Asking for level
+after level until one is missing gives the count back to within a factor of two,
+without storing any word; what was never seen has level 0. A word's probability mixes that of the pair with that
 of the word alone.
 
 Counts come from all learning documents. Tokens are counted per chunk of
@@ -55,7 +55,7 @@ class FrequencyFilter:
         return (codes >> np.uint64(52)).astype(np.int64) * part + (spread >> np.uint64(24)).astype(np.int64) % part, mask
 
     def levels(self, codes: np.ndarray) -> np.ndarray:
-        """The highest level up to which an entry is present without a gap; 0 if rare or unknown."""
+        """The highest level up to which an entry is present without a gap; 0 if unknown."""
         found = np.zeros(len(codes), dtype=np.int64)
         left, level = np.arange(len(codes)), 1
         while len(left):
@@ -175,10 +175,10 @@ def _summed(counted: DataFrame) -> DataFrame:
             totals = np.bincount(number, weights=counts).astype(np.int64)
             del codes, counts
             levels = np.zeros(len(totals), dtype=np.uint8)
-            levels[totals > 0] = np.log2(totals[totals > 0]).astype(np.uint8)
-            often = levels > 0
+            levels[totals > 0] = 1 + np.log2(totals[totals > 0]).astype(np.uint8)
+            seen = levels > 0
             # Words and pairs share the filter; their hashes never meet in practice.
-            for part in np.array_split(np.flatnonzero(often), 1 + int(often.sum()) // (1 << 18)):
+            for part in np.array_split(np.flatnonzero(seen), 1 + int(seen.sum()) // (1 << 18)):
                 yield rows(kind=[1], codes=[(distinct[part] << _LOW).tobytes()], levels=[levels[part].tobytes()])
             if kind == 2:
                 continue
@@ -286,8 +286,8 @@ def score(docs: DataFrame, learning: Column) -> DataFrame:
             alone = _count(model.levels(distinct_words))[number]
             before = np.concatenate(([_count(model.levels(np.array([END & cut])))[0]], alone[:-1]))
             level = model.levels(pairs & cut)
-            both = np.where(level > 0, np.minimum(_count(level), before), 0.0)
-            chance = PAIR_WEIGHT * both / before + (1 - PAIR_WEIGHT) * np.minimum(1.0, alone / (tokens + distinct + 1))
+            both = np.minimum(_count(level), before)
+            chance = PAIR_WEIGHT * both / np.maximum(before, 1.0) + (1 - PAIR_WEIGHT) * np.minimum(1.0, (alone + 1) / (tokens + distinct + 1))
             sums = np.add.reduceat(np.log10(chance), ranges[:-1])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums)], names=rows.names)
 
@@ -313,8 +313,8 @@ def score(docs: DataFrame, learning: Column) -> DataFrame:
 
 
 def _count(levels: np.ndarray) -> np.ndarray:
-    """The count a level stands for: the middle of its range, and 1 for rare entries."""
-    return np.where(levels > 0, 1.5 * 2.0**levels, 1.0)
+    """The count a level stands for: the middle of its range, and 0 for what was never seen."""
+    return np.where(levels > 0, 0.75 * 2.0**levels - 0.5, 0.0)
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:

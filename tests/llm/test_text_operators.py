@@ -154,6 +154,14 @@ def test_scores_follow_word_counts(docs, empty):
     assert language_model.score(empty, learning).count() == 0
 
 
+def test_what_was_seen_once_scores_above_the_unseen(spark):
+    learned = [(1, "one two"), (2, "three four"), (3, "five six")]
+    asked = [(10, "one two"), (11, "one four"), (12, "one seven")]  # a known pair, a known word, neither
+    docs = spark.createDataFrame(learned + asked, "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in language_model.score(docs, F.col("doc_id") < 10).collect()}
+    assert found[10] > found[11] > found[12]
+
+
 def test_filter_gives_levels_back():
     rng = np.random.default_rng(2)
     codes = rng.integers(0, 1 << 62, 4000).astype(np.uint64) << np.uint64(1)
