@@ -4,7 +4,8 @@ The filter holds each learned word and word pair once per level of its
 quantised count (a count c has the level 1 + floor(log2 c)). Asking for level
 after level until one is missing gives the count back to within a factor of two,
 without storing any word; what was never seen has level 0. A word's probability mixes that of the pair with that
-of the word alone.
+of the word alone. The filter grows with the number of its entries. It is cut
+into segments of bounded size, which are asked one after the other.
 
 Counts come from all learning documents. Tokens are counted per chunk of
 documents, and the chunks meet in lists by leading hash bits, each small enough
@@ -19,21 +20,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagelake.llm.tables import by_chunk, runs, stored
-from pagelake.llm.text import SPACE_WORDS, blocks, gram_hashes, mix, word_hashes
+from pagelake.llm.text import BLOCK_BYTES, SPACE_WORDS, blocks, gram_hashes, mix, word_hashes
 from pagelake.sources.tables import table
 
 END = mix(np.array([7], dtype=np.uint64))[0]
 CHUNK_TOKENS = 1 << 22
 CHUNK_DOCS = 1 << 15
 LIST_ENTRIES = 1 << 21
-#: The filter has this many 64-bit cells at most (64 MB); an entry sets 4 bits of one cell.
-FILTER_CELLS = 1 << 23
+#: 64-bit cells of a filter segment (16 MB); an entry sets 4 bits of one cell.
+SEGMENT_CELLS = 1 << 21
+#: Tokens that are scored together; every segment is loaded once for them.
+GROUP_TOKENS = 1 << 19
+#: Entries looked up at once, which bounds the memory for intermediate results.
+LOOKUPS = 1 << 17
 PAIR_WEIGHT = 0.7
 _LOW = np.uint64(16)
 
@@ -45,22 +50,35 @@ class FrequencyFilter:
     cells: np.ndarray
 
     @staticmethod
-    def bits(codes: np.ndarray, level: int, cells: int) -> tuple[np.ndarray, np.ndarray]:
-        """Cell and bit mask of each entry at a level; an entry's leading bits give its part of the cells."""
+    def bits(codes: np.ndarray, level: int, cells: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cell and bit mask of each entry at a level, among so many cells."""
         spread = mix(codes + np.uint64(level))
         mask = np.zeros(len(codes), dtype=np.uint64)
         for shift in range(0, 24, 6):
             mask |= np.uint64(1) << ((spread >> np.uint64(shift)) & np.uint64(63))
-        part = cells >> 12
-        return (codes >> np.uint64(52)).astype(np.int64) * part + (spread >> np.uint64(24)).astype(np.int64) % part, mask
-
-    def levels(self, codes: np.ndarray) -> np.ndarray:
-        """The highest level up to which an entry is present without a gap; 0 if unknown."""
+        return (spread >> np.uint64(24)).astype(np.int64) % cells, mask
+
+    @classmethod
+    def of(cls, codes: np.ndarray, levels: np.ndarray) -> FrequencyFilter:
+        """A filter of entries with their levels; about a third of its bits are set, whatever their number."""
+        cells = np.zeros(16 + int(levels.sum(dtype=np.int64) * 4 / 64 / 0.35), dtype=np.uint64)
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            cell, mask = cls.bits(codes[levels >= level], level, len(cells))
+            np.bitwise_or.at(cells, cell, mask)
+        return cls(cells)
+
+    def levels(self, codes: np.ndarray, starts: np.ndarray | None = None, sizes: np.ndarray | None = None) -> np.ndarray:
+        """The highest level up to which an entry is present without a gap; 0 if unknown.
+
+        If the cells are those of several filters, ``starts`` and ``sizes`` give each entry's own.
+        """
+        if starts is None:
+            starts, sizes = np.zeros(len(codes), dtype=np.int64), np.full(len(codes), len(self.cells))
         found = np.zeros(len(codes), dtype=np.int64)
         left, level = np.arange(len(codes)), 1
         while len(left):
-            cell, mask = self.bits(codes[left], level, len(self.cells))
-            left = left[(self.cells[cell] & mask) == mask]
+            cell, mask = self.bits(codes[left], level, sizes[left])
+            left = left[(self.cells[starts[left] + cell] & mask) == mask]
             found[left] = level
             level += 1
             if level > 48:
@@ -77,10 +95,11 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return tokens, gram_hashes(np.concatenate(([END], tokens)), 2), ranges
 
 
-def _counted(docs: DataFrame, learning: Column) -> DataFrame:
-    """Per list and chunk the distinct words and pairs with counts, and one row per document."""
-    size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(14, max(2, int(size / 6 / LIST_ENTRIES).bit_length()))
+def _counted(docs: DataFrame, learning: Column, bits: int) -> DataFrame:
+    """Per list and chunk the distinct words and pairs with counts, and one row per document.
+
+    The first ``bits`` bits of a hash are the number of its list.
+    """
     schema = T.StructType([
         T.StructField("list", T.IntegerType()),
         T.StructField("kind", T.IntegerType()),
@@ -136,25 +155,26 @@ def _counted(docs: DataFrame, learning: Column) -> DataFrame:
 
 
 def _summed(counted: DataFrame) -> DataFrame:
-    """Add up the lists: level rows for the filter (``kind`` 1), document parts (``kind`` 0), and totals (``kind`` 2)."""
+    """Add up the lists: their filters (``kind`` 1, ``place`` is the list), document parts (``kind`` 0), and totals (``kind`` 2)."""
     schema = T.StructType([
         T.StructField("kind", T.IntegerType()),
         *(T.StructField(n, T.LongType()) for n in ("chunk", "place")),
         counted.schema["doc_id"],
         T.StructField("held_out", T.BooleanType()),
         *(T.StructField(n, T.LongType()) for n in ("n_tokens", "n_known")),
-        *(T.StructField(n, T.BinaryType()) for n in ("found", "known", "logs", "codes", "levels")),
+        *(T.StructField(n, T.BinaryType()) for n in ("found", "known", "logs", "cells")),
     ])
 
     def rows(**values) -> pa.RecordBatch:
         size = len(next(iter(values.values())))
-        arrow = {"kind": pa.int32(), "held_out": pa.bool_(), "doc_id": id_type[0]} | dict.fromkeys(("found", "known", "logs", "codes", "levels"), pa.binary())
+        arrow = {"kind": pa.int32(), "held_out": pa.bool_(), "doc_id": id_type[0]} | dict.fromkeys(("found", "known", "logs", "cells"), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(values[n], arrow.get(n, pa.int64())) if n in values else pa.nulls(size, arrow.get(n, pa.int64())) for n in schema.names], names=schema.names)
 
     id_type: list = [None]
 
     def add(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: dict[int, list] = {1: [], 2: []}
+        number_of_list, entries = batches[0].column(0)[0].as_py(), []
         for batch in batches:
             id_type[0] = batch.column(8).type
             own = batch.filter(batch.column(7).is_valid())
@@ -176,10 +196,8 @@ def _summed(counted: DataFrame) -> DataFrame:
             del codes, counts
             levels = np.zeros(len(totals), dtype=np.uint8)
             levels[totals > 0] = 1 + np.log2(totals[totals > 0]).astype(np.uint8)
-            seen = levels > 0
             # Words and pairs share the filter; their hashes never meet in practice.
-            for part in np.array_split(np.flatnonzero(seen), 1 + int(seen.sum()) // (1 << 18)):
-                yield rows(kind=[1], codes=[(distinct[part] << _LOW).tobytes()], levels=[levels[part].tobytes()])
+            entries.append((distinct[levels > 0] << _LOW, levels[levels > 0]))
             if kind == 2:
                 continue
             yield rows(kind=[2], n_tokens=[int(totals.sum())], n_known=[int((totals > 0).sum())])
@@ -192,6 +210,9 @@ def _summed(counted: DataFrame) -> DataFrame:
                 summed = np.bincount(places, weights=counts * logs[mine])
                 found = np.flatnonzero(summed)
                 yield rows(kind=[0], chunk=[chunk], found=[found.astype(np.uint16).tobytes()], known=[known[found].astype(np.uint32).tobytes()], logs=[summed[found].tobytes()])
+        if entries:
+            cells = FrequencyFilter.of(*(np.concatenate(e) for e in zip(*entries))).cells
+            yield rows(kind=[1], place=[number_of_list], cells=[cells.tobytes()])
 
     def add_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in runs(batches):
@@ -200,65 +221,48 @@ def _summed(counted: DataFrame) -> DataFrame:
     return counted.sortWithinPartitions("list").mapInArrow(add_each, schema)
 
 
-def _filter(levels: DataFrame) -> FrequencyFilter:
-    """Build the filter from rows of codes and levels, part by part on the executors.
-
-    It takes the levels of the most frequent entries downwards for as long as
-    they fill about half of it, which bounds errors at every corpus size.
-    """
-
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for value in batch.column(1).to_pylist():
-                found = np.bincount(np.frombuffer(value, np.uint8))
-                yield pa.record_batch({"level": pa.array(np.arange(len(found)), pa.int32()), "n": pa.array(found, pa.int64())})
-
-    rows = levels.select("codes", "levels")
-    found = {r["level"]: r["n"] for r in rows.mapInArrow(sizes, "level int, n long").groupBy("level").agg(F.sum("n").alias("n")).collect()}
-    room, least, total = FILTER_CELLS * 64 * 0.7 / 4, 1, 0
-    for level in sorted(found, reverse=True):
-        total += found[level] * level
-        if total > room:
-            least = level + 1
-            break
-    cells = min(FILTER_CELLS, max(1 << 12, 1 << int(total * 4 / 64 / 0.35).bit_length()))
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Set the bits of a task's entries, and hand them on by part of the filter."""
-        for batch in batches:
-            for codes, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                codes, own = np.frombuffer(codes, np.uint64), np.frombuffer(own, np.uint8)
-                codes, own = codes[own >= least], own[own >= least]
-                cell, mask = [], []
-                for level in range(1, int(own.max(initial=0)) + 1):
-                    c, m = FrequencyFilter.bits(codes[own >= level], level, cells)
-                    cell.append(c)
-                    mask.append(m)
-                if cell:
-                    cell, mask = np.concatenate(cell), np.concatenate(mask)
-                    order = np.argsort(cell, kind="stable")
-                    cell, first = np.unique(cell[order], return_index=True)
-                    mask = np.bitwise_or.reduceat(mask[order], first)
-                    cuts = np.searchsorted(cell, np.arange(0, cells + 1, max(1, cells >> 6)))
-                    for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        if b > a:
-                            yield pa.record_batch({"part": pa.array([part], pa.int32()), "cell": [cell[a:b].astype(np.uint32).tobytes()], "mask": [mask[a:b].tobytes()]})
-
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, np.ndarray] = {}
-        width = max(1, cells >> 6)
-        for batch in batches:
-            for part, cell, mask in zip(*(c.to_pylist() for c in batch.columns)):
-                own = parts.setdefault(part, np.zeros(width, dtype=np.uint64))
-                own[np.frombuffer(cell, np.uint32) - part * width] |= np.frombuffer(mask, np.uint64)
-        for part, own in parts.items():
-            yield pa.record_batch({"part": pa.array([part], pa.int32()), "bits": [own.tobytes()]})
-
-    united = rows.mapInArrow(split, "part int, cell binary, mask binary").repartition(64, "part").mapInArrow(unite, "part int, bits binary")
-    whole, width = np.zeros(cells, dtype=np.uint64), max(1, cells >> 6)
-    for row in united.toLocalIterator():
-        whole[row["part"] * width : (row["part"] + 1) * width] = np.frombuffer(row["bits"], np.uint64)
-    return FrequencyFilter(whole)
+def _segments(filters: DataFrame, lists: int) -> tuple[list[Broadcast], np.ndarray, np.ndarray, np.ndarray]:
+    """Broadcast the lists' filters in segments; also each list's segment (-1: none), first cell and cells there."""
+    segments, waiting, filled = [], [], 0
+    home, starts, sizes = np.full(lists, -1, dtype=np.int16), np.zeros(lists, dtype=np.int64), np.ones(lists, dtype=np.int64)
+    context = filters.sparkSession.sparkContext
+    for row in filters.select("place", "cells").toLocalIterator():
+        cells = np.frombuffer(row["cells"], np.uint64)
+        if waiting and filled + len(cells) > SEGMENT_CELLS:
+            segments.append(context.broadcast(np.concatenate(waiting)))
+            waiting, filled = [], 0
+        home[row["place"]], starts[row["place"]], sizes[row["place"]] = len(segments), filled, len(cells)
+        waiting.append(cells)
+        filled += len(cells)
+    if waiting:
+        segments.append(context.broadcast(np.concatenate(waiting)))
+    return segments, home, starts, sizes
+
+
+def _loaded(segment: Broadcast) -> FrequencyFilter:
+    """A segment read from the executor's copy; unlike ``value`` it is freed after use."""
+    path = getattr(segment, "_path", None)
+    return FrequencyFilter(segment.load_from_path(path) if path else segment.value)
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, tokens, pairs and first tokens of runs of whole documents with about ``GROUP_TOKENS`` tokens."""
+
+    def joined() -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+        ids, words, pairs, sizes = zip(*held)
+        held.clear()
+        return pa.concat_arrays(ids), np.concatenate(words), np.concatenate(pairs), np.cumsum(np.concatenate([[0], *sizes]))[:-1]
+
+    held, filled = [], 0
+    for batch, data, offsets in blocks(batches, "text", BLOCK_BYTES // 2):
+        words, pairs, ranges = _tokens(data, offsets)
+        held.append((batch.column(0), words, pairs, np.diff(ranges)))
+        filled += len(words)
+        if filled >= GROUP_TOKENS:
+            filled = 0
+            yield joined()
+    if held:
+        yield joined()
 
 
 def score(docs: DataFrame, learning: Column) -> DataFrame:
@@ -271,25 +275,34 @@ def score(docs: DataFrame, learning: Column) -> DataFrame:
     rows stay repeated; if a ``doc_id`` has several texts, each gets the best
     model score of them. Other columns are not used.
     """
-    parts = stored(_summed(_counted(docs, learning)), "counts")
+    size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(14, max(2, int(size / 6 / LIST_ENTRIES).bit_length()))
+    parts = stored(_summed(_counted(docs, learning, bits)), "counts")
     totals = parts.where("kind = 2").agg(F.sum("n_tokens"), F.sum("n_known")).first()
     tokens, distinct = totals[0] or 0, totals[1] or 0
-    shared = docs.sparkSession.sparkContext.broadcast(_filter(parts.where("kind = 1")).cells)
+    segments, home, starts, sizes = _segments(parts.where("kind = 1"), 1 << bits)
     rows = T.StructType([docs.schema["doc_id"], T.StructField("score", T.DoubleType())])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = FrequencyFilter(shared.value)
-        for batch, data, offsets in blocks(batches, "text"):
-            words, pairs, ranges = _tokens(data, offsets)
-            cut = ~np.uint64(0xFFFF)
+        cut = ~np.uint64(0xFFFF)
+        for ids, words, pairs, first in _groups(batches):
             distinct_words, number = np.unique(words & cut, return_inverse=True)
-            alone = _count(model.levels(distinct_words))[number]
-            before = np.concatenate(([_count(model.levels(np.array([END & cut])))[0]], alone[:-1]))
-            level = model.levels(pairs & cut)
-            both = np.minimum(_count(level), before)
+            codes = np.concatenate([distinct_words, pairs & cut])
+            levels, place = np.zeros(len(codes), dtype=np.uint8), home[codes >> np.uint64(64 - bits)]
+            for which, segment in enumerate(segments):
+                own = np.flatnonzero(place == which)
+                model = _loaded(segment) if len(own) else None
+                for at in range(0, len(own), LOOKUPS):
+                    some = own[at : at + LOOKUPS]
+                    lists = codes[some] >> np.uint64(64 - bits)
+                    levels[some] = model.levels(codes[some], starts[lists], sizes[lists])
+                del model
+            alone = _count(levels[: len(distinct_words)])[number]
+            before = np.roll(alone, 1)  # the last token is an end, which also stands before the first
+            both = np.minimum(_count(levels[len(distinct_words) :]), before)
             chance = PAIR_WEIGHT * both / np.maximum(before, 1.0) + (1 - PAIR_WEIGHT) * np.minimum(1.0, (alone + 1) / (tokens + distinct + 1))
-            sums = np.add.reduceat(np.log10(chance), ranges[:-1])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums)], names=rows.names)
+            sums = np.add.reduceat(np.log10(chance), first)
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sums)], names=rows.names)
 
     judged = docs.select("doc_id", "text").mapInArrow(judge, rows)
     fields = {f.name: f for f in parts.schema.fields}

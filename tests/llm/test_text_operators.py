@@ -162,6 +162,19 @@ def test_what_was_seen_once_scores_above_the_unseen(spark):
     assert found[10] > found[11] > found[12]
 
 
+def test_a_filter_in_many_segments_loses_nothing(docs, monkeypatch):
+    learning = F.col("doc_id") % 7 != 2
+    whole = {r["doc_id"]: r["score"] for r in language_model.score(docs, learning).collect()}
+    monkeypatch.setattr(language_model, "SEGMENT_CELLS", 1)
+    cut = {r["doc_id"]: r["score"] for r in language_model.score(docs, learning).collect()}
+    assert cut == pytest.approx(whole)
+    # However many entries there are, each is found with at least its level.
+    codes = np.random.default_rng(4).integers(0, 1 << 62, 300_000).astype(np.uint64)
+    levels = np.arange(len(codes)) % 3 + 1
+    found = language_model.FrequencyFilter.of(codes, levels).levels(codes)
+    assert (found >= levels).all() and (found == levels).mean() > 0.9
+
+
 def test_filter_gives_levels_back():
     rng = np.random.default_rng(2)
     codes = rng.integers(0, 1 << 62, 4000).astype(np.uint64) << np.uint64(1)
