@@ -40,7 +40,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: What a start tag ends if it is open: the element, and where the search stops.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
-#: Tags, and words in class, id and role, that name a part of the page.
+#: Tags, and words in class, id and role, that name a part of the page beside its content.
 OTHER_TAGS = frozenset("head nav header footer aside form button select dialog menu object svg canvas figcaption".split()) - {"figcaption"}
 OTHER_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus disclaimer footer "
@@ -48,16 +48,35 @@ OTHER_WORDS = frozenset(
     "sponsor sponsored subscribe toolbar widget".split()
 )
 CONTENT_TAGS = frozenset({"article", "main"})
+CONTENT_WORDS = frozenset("article body content entry main page post story text".split())
+#: Names that tell an element's layout or topic, not what it is: has-sidebar, tag-social.
+_ASIDE = re.compile("(?:has|with|no|without|tag|category)[-_]")
+
+#: A page of the usual kind, from which the model takes its counts if no given page has an article.
+USUAL_PAGE = (
+    "<html><head><title>A title</title></head><body><nav><ul><li><a href=/>Home</a><li><a href=/a>About us</a></ul></nav><div class=ad>Buy this</div><article><h1>A title</h1>"
+    + f"<p>{'Some words of a text. ' * 3}<p>{'Some words of a text. ' * 9}<p>{'Some words of a text. ' * 20}<h2>More</h2><p>{'Some words of a text. ' * 6}<ul><li>A short point</ul>"
+    + "</article><footer><p>All rights reserved</p></footer></body></html>"
+)
 
+_NAMED = {"none": "named", "content": "named content", "other": "other"}
 _LIMIT = 3.0
 _SURE = 12.0
 
 
+def _names_other(attributes: str) -> bool:
+    """Whether an element's class, id and role speak of something beside the content, and none just of content."""
+    names = [n for found in _NAMES.findall(attributes) for n in "".join(found).lower().split() if not _ASIDE.match(n)]
+    words = [set(_WORD.findall(n)) for n in names]
+    return any(w & OTHER_WORDS for w in words) and not any(w and w <= CONTENT_WORDS for w in words)
+
+
 class Page:
     """Elements of a page in order: parent, features and region; and its text in parts."""
 
     def __init__(self, source: str):
         self.parents, self.tags, self.regions = [-1], ["page"], ["none"]
+        self.named = [False]
         self.parts: list[tuple[int, str]] = []
         self.length, self.linked = [0], [0]
         opened, links, at = [("page", 0)], 0, 0
@@ -93,14 +112,15 @@ class Page:
             self._text(opened[-1][1], source[at:], links)
 
     def _element(self, tag: str, attributes: str, parent: int) -> int:
-        words = {w for names in _NAMES.findall(attributes) for w in _WORD.findall("".join(names).lower())} if "=" in attributes else ()
-        if tag in INLINE and not (words and OTHER_WORDS & words):
+        other = "=" in attributes and tag not in ("html", "body") and _names_other(attributes)
+        if tag in INLINE and not other:
             return parent
-        region = self.regions[parent]
-        if tag in OTHER_TAGS or (words and OTHER_WORDS & words and tag not in ("html", "body")):
+        region, named = self.regions[parent], self.named[parent] or other
+        if tag in OTHER_TAGS:
             region = "other"
-        elif region == "none" and tag in CONTENT_TAGS:
-            region = "content"
+        elif tag in CONTENT_TAGS and not other:
+            region, named = "content", False
+        self.named.append(named)
         self.parents.append(parent)
         self.tags.append(tag)
         self.regions.append(region)
@@ -118,10 +138,14 @@ class Page:
             self.linked[element] += size
 
     def features(self) -> list[tuple[str, str, str]]:
-        """Per element: its tag, its region, and a class of text length and link share."""
+        """Per element: its tag, its region, and a class of text length and link share.
+
+        Within elements whose names speak of something else, a content region is
+        called ``named content`` and a plain one ``named``.
+        """
         return [
-            (tag, region, f"{min(n, 400).bit_length() // 2}:{3 * linked // n if n else 0}")
-            for tag, region, n, linked in zip(self.tags, self.regions, self.length, self.linked)
+            (tag, _NAMED[region] if named else region, f"{min(n, 400).bit_length() // 2}:{3 * linked // n if n else 0}")
+            for tag, region, named, n, linked in zip(self.tags, self.regions, self.named, self.length, self.linked)
         ]
 
     def text(self, keep: list[bool]) -> str:
@@ -151,8 +175,12 @@ class ContentModel:
     """Log-odds of the features and parent-child potentials, from summed counts."""
 
     def __init__(self, counts: dict[tuple[str, str, bool], int]):
+        counts = counts or counts_of(Page(USUAL_PAGE))
         total = {label: counts.get(("label", "", label), 0) + 2 for label in (False, True)}
         self.odds: dict[tuple[str, str], float] = {("region", "other"): -_SURE, ("region", "content"): _SURE / 2}
+        # Names speak against content as far as the labelled pages have such elements outside of it.
+        inside, outside = (counts.get(("region", value, label), 0) for value, label in (("named content", True), ("named", False)))
+        self.odds["region", "named"] = self.odds["region", "named content"] = -2 * _LIMIT * (outside + 1) / (inside + outside + 1)
         for kind, value in {(k, v) for k, v, _ in counts if k in ("tag", "text") and v not in ("page", "html", "body")}:
             rate = [(counts.get((kind, value, label), 0) + 1) / total[label] for label in (False, True)]
             self.odds[kind, value] = max(-_LIMIT, min(_LIMIT, log(rate[1] / rate[0])))

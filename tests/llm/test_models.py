@@ -78,6 +78,22 @@ def test_main_text_of_labelled_and_plain_pages(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found.values())
 
 
+def test_names_do_not_decide_alone_what_is_content(spark):
+    long = "Some long sentence that goes on for a while, with a few more words."
+    menu = "<div class=menu><a href=/>Home</a></div>"
+    bodies = [
+        f'<div class="content has-sidebar"><article><p>{long}</p></article></div>',
+        f'<article class="post tag-social"><p>{long}</p></article>',
+        f'<div class="sidebar-layout"><main><p>{long}</p></main></div>',
+        f'<form><article><p>{long}</p><div class="ad">Buy</div></article></form>',
+        f'<div class="content has-sidebar"><p>{long}</p></div>',
+    ]
+    pages = spark.createDataFrame([(i, "u", f"<body>{menu}{b}</body>") for i, b in enumerate(bodies)], "page_id long, url string, html string")
+    for learned in (pages, pages.where("page_id = 4")):  # the last page has no article to learn from
+        found = {r["page_id"]: r["text"] for r in main_text.main_text(pages, main_text.fit(learned)).collect()}
+        assert found == dict.fromkeys(range(5), long)
+
+
 #: Credentials made up for the test.
 KEYS = [f"{random.Random(i).getrandbits(160):040x}" for i in range(60)]
 
