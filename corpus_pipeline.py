@@ -15,14 +15,12 @@ from pagelake.llm import decontamination, language, near_duplicates, packing, se
 from pagelake.llm.tables import stored
 from pagelake.sources.tables import table
 
-#: Below this score a text resembles none of the learned languages.
-LEAST_LANGUAGE_SCORE = 0.25
-
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without letters and those in none of the languages of the corpus."""
-    found = language.detect(docs, language.fit(docs, ~language.held_out()))
-    known = (found["lang_pred"] != language.UNDETERMINED) & (found["lang_score"] >= LEAST_LANGUAGE_SCORE)
+    model = language.fit(docs, ~language.held_out())
+    found = language.detect(docs, model)
+    known = (found["lang_pred"] != language.UNDETERMINED) & (found["lang_known"] >= model.least_known)
     return found.where(known).select(*docs.columns)
 
 

@@ -38,6 +38,8 @@ _FOLD[0x80:] = np.arange(0x80, 0x100)
 class LanguageModel:
     languages: list[str]
     weights: np.ndarray  # one row per n-gram slot, one column per language
+    known: np.ndarray  # whether a landmark has the slot's n-grams
+    least_known: float  # texts with a smaller share of known n-grams are in none of the languages
 
 
 def _presence(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
@@ -70,12 +72,13 @@ def train(texts: list[str], languages: list[str], landmarks: int = 256, ridge: f
     """Fit on labelled texts; every k-th text is a landmark, so all languages have some."""
     names = sorted(set(languages))
     if not names:
-        return LanguageModel([], np.zeros((_SLOTS, 0), dtype=np.float32))
+        return LanguageModel([], np.zeros((_SLOTS, 0), dtype=np.float32), np.zeros(_SLOTS, dtype=bool), 0.0)
     order = np.argsort(languages, kind="stable")
     batch = pa.record_batch({"text": _lowered(pa.array([texts[i] for i in order], pa.large_string()))})
     found = [slots for _, data, offsets in blocks([batch], "text") for slots in _presence(data, offsets)]
     places = np.linspace(0, len(found) - 1, min(landmarks, len(found))).astype(int)
-    known = np.unique(np.concatenate([found[i] for i in places]))
+    holders = np.bincount(np.concatenate([found[i] for i in places]), minlength=_SLOTS)
+    known = np.flatnonzero(holders)
     column = np.full(_SLOTS, len(known))
     column[known] = np.arange(len(known))
     chosen = np.zeros((len(known) + 1, len(places)))
@@ -93,7 +96,17 @@ def train(texts: list[str], languages: list[str], landmarks: int = 256, ridge: f
     solved = np.linalg.solve(normal, space.T @ (wanted * balance[:, None]))
     weights = np.zeros((_SLOTS, len(names)), dtype=np.float32)
     weights[known] = (chosen @ (whiten @ solved))[:-1]
-    return LanguageModel(names, weights)
+    return LanguageModel(names, weights, holders > 0, _least_known(found, set(places.tolist()), holders))
+
+
+def _least_known(found: list[np.ndarray], landmarks: set[int], holders: np.ndarray) -> float:
+    """The share of known n-grams halfway between foreign texts and nearly all labelled ones.
+
+    Each text is held against the landmarks other than itself. A foreign text
+    knows a slot only by chance.
+    """
+    shares = [np.mean(holders[slots] > (number in landmarks)) for number, slots in enumerate(found) if len(slots)]
+    return float(np.mean(holders > 0) + np.quantile(shares, 0.01)) / 2 if shares else 0.0
 
 
 def fit(docs: DataFrame, usable: Column, per_language: int = 400, most: int = 20_000, sample_bytes: int = 4000) -> LanguageModel:
@@ -119,33 +132,35 @@ def fit(docs: DataFrame, usable: Column, per_language: int = 400, most: int = 20
 
 
 def detect(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score`` (0 to 1) to every row, from its whole text.
+    """Add ``lang_pred``, ``lang_score`` and ``lang_known`` (0 to 1) to every row, from its whole text.
 
+    ``lang_known`` is the share of the text's n-grams that the model knows.
     A text that is null or has no letter, or any text when the model knows no
     language, gets ``und`` and score 0. Columns of these names are replaced;
     all others are kept, and repeated rows stay repeated.
     """
-    docs = docs.drop("lang_pred", "lang_score")
-    schema = T.StructType(docs.schema.fields + [T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())])
+    docs = docs.drop("lang_pred", "lang_score", "lang_known")
+    schema = T.StructType(docs.schema.fields + [T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType()), T.StructField("lang_known", T.DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(model)
     lettered = docs.withColumn("lang_pred", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, weights = shared.value.languages, shared.value.weights
+        languages, weights, in_landmarks = shared.value.languages, shared.value.weights, shared.value.known
         for batch in batches:
             lowered = pa.record_batch({"text": _lowered(batch.column(batch.schema.get_field_index("text")))})
-            scores = np.zeros((batch.num_rows, max(1, len(languages))))
+            scores, shares = np.zeros((batch.num_rows, max(1, len(languages)))), np.zeros(batch.num_rows)
             row = 0
             for _, data, offsets in blocks([lowered], "text"):
                 for slots in _presence(data, offsets):
                     if languages and len(slots):
                         scores[row] = weights[slots].sum(axis=0) / np.sqrt(len(slots))
+                        shares[row] = in_landmarks[slots].mean()
                     row += 1
             known = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False) & bool(languages)
             names = np.array(languages or [UNDETERMINED], dtype=object)[scores.argmax(axis=1)]
             names[~known] = UNDETERMINED
             sure = np.where(known, np.clip((scores.max(axis=1) + 1) / 2, 0, 1), 0.0)
-            columns = batch.columns[:-1] + [pa.array(names, pa.string()), pa.array(sure)]
+            columns = batch.columns[:-1] + [pa.array(names, pa.string()), pa.array(sure), pa.array(shares)]
             yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in schema.fields])
 
     return lettered.mapInArrow(score, schema)

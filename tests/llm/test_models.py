@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pagelake.llm import language, main_text, quality, secrets, vector_search
 
 
@@ -32,6 +33,17 @@ def test_language_of_unseen_texts(spark):
     assert {r["lang_pred"] for r in language.detect(docs, nothing).collect()} == {"und"}
 
 
+def test_documents_in_foreign_languages_are_dropped(spark):
+    rng = random.Random(5)
+    rows = [(i, invented(rng, SPEECH[lang], rng.randint(20, 60)), lang) for i, lang in enumerate([*SPEECH] * 60)]
+    # Invented words in other scripts and from other syllables, without a label.
+    foreign = ["это не тот язык", "ovo kuzu jyv wux", "これは別の言葉です"]
+    rows += [(900 + i, invented(rng, words, 40), None) for i, words in enumerate(foreign)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == set(range(180))
+
+
 def test_quality_of_unseen_texts(spark):
     rng = random.Random(2)
     rows = []
