@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 from pagelake.llm.tables import BROADCAST_ROWS, small, stored
 from pagelake.sources.tables import table
 
-BUCKET_KEYS = 1 << 16
+BUCKET_KEYS = 1 << 12
 #: The directory doubles at most so often; it never has more entries than two to this power.
 MOST_DOUBLINGS = 16
 
