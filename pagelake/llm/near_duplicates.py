@@ -38,7 +38,7 @@ from pagelake.sources.tables import table
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-CHUNK_SHINGLES = 1 << 22
+CHUNK_SHINGLES = 1 << 21
 LIST_SHINGLES = 1 << 20
 BLOCK_DOCS = 512
 
@@ -94,7 +94,9 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
     ])
 
     def lists(entries: list[np.ndarray], chunk: int, id_type: pa.DataType) -> pa.RecordBatch:
-        packed = np.sort(np.concatenate(entries))
+        packed = np.concatenate(entries)
+        entries.clear()
+        packed.sort()
         edges = np.searchsorted(packed, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist() + [len(packed)]
         shingles = (packed >> np.uint64(32 - bits)).astype(np.uint32)
         places = packed.astype(np.uint16)
