@@ -30,7 +30,7 @@ from pagelake.llm.text import BLOCK_BYTES, SPACE_WORDS, blocks, gram_hashes, mix
 from pagelake.sources.tables import table
 
 END = mix(np.array([7], dtype=np.uint64))[0]
-CHUNK_TOKENS = 1 << 22
+CHUNK_TOKENS = 1 << 21
 CHUNK_DOCS = 1 << 15
 LIST_ENTRIES = 1 << 21
 #: 64-bit cells of a filter segment (16 MB); an entry sets 4 bits of one cell.
@@ -115,7 +115,9 @@ def _counted(docs: DataFrame, learning: Column, bits: int) -> DataFrame:
     ])
     names, edges = schema.names, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
 
-    def lists(kind: int, chunk: int, packed: np.ndarray, id_type: pa.DataType) -> pa.RecordBatch:
+    def lists(kind: int, chunk: int, entries: list[np.ndarray], id_type: pa.DataType) -> pa.RecordBatch:
+        packed = np.concatenate(entries)
+        entries.clear()  # the next kind needs the memory
         packed.sort()
         first = np.flatnonzero(np.concatenate(([True], packed[1:] != packed[:-1]))) if len(packed) else np.zeros(0, np.int64)
         counts, packed = np.diff(np.append(first, len(packed))).astype(np.uint32), packed[first]
@@ -131,9 +133,9 @@ def _counted(docs: DataFrame, learning: Column, bits: int) -> DataFrame:
         chunk, words, pairs, docs_in, filled, id_type = TaskContext.get().partitionId() << 32, [], [], 0, 0, None
         for batch, data, offsets in blocks(batches, "text"):
             id_type = batch.column(0).type
-            if words and (filled >= CHUNK_TOKENS or docs_in + batch.num_rows > CHUNK_DOCS):
-                yield lists(1, chunk, np.concatenate(words), id_type)
-                yield lists(2, chunk, np.concatenate(pairs), id_type)
+            if docs_in and (filled >= CHUNK_TOKENS or docs_in + batch.num_rows > CHUNK_DOCS):
+                yield lists(1, chunk, words, id_type)
+                yield lists(2, chunk, pairs, id_type)
                 chunk, words, pairs, docs_in, filled = chunk + 1, [], [], 0, 0
             tokens, codes, ranges = _tokens(data, offsets)
             sizes = np.diff(ranges)
@@ -146,9 +148,9 @@ def _counted(docs: DataFrame, learning: Column, bits: int) -> DataFrame:
             columns = [pa.array((places % (1 << bits)).astype(np.int32)), pa.array(np.zeros(len(places), np.int32)), pa.array(np.full(len(places), chunk)), *none]
             columns += [pa.array(places.astype(np.int32)), batch.column(0), pa.array(~learn), pa.array(sizes)]
             yield pa.RecordBatch.from_arrays(columns, names=names)
-        if words:
-            yield lists(1, chunk, np.concatenate(words), id_type)
-            yield lists(2, chunk, np.concatenate(pairs), id_type)
+        if docs_in:
+            yield lists(1, chunk, words, id_type)
+            yield lists(2, chunk, pairs, id_type)
 
     texts = docs.select("doc_id", "text", F.coalesce(learning, F.lit(False)).alias("learning"))
     return texts.mapInArrow(count, schema).repartition(1 << bits, "list")
@@ -300,7 +302,9 @@ def score(docs: DataFrame, learning: Column) -> DataFrame:
             alone = _count(levels[: len(distinct_words)])[number]
             before = np.roll(alone, 1)  # the last token is an end, which also stands before the first
             both = np.minimum(_count(levels[len(distinct_words) :]), before)
-            chance = PAIR_WEIGHT * both / np.maximum(before, 1.0) + (1 - PAIR_WEIGHT) * np.minimum(1.0, (alone + 1) / (tokens + distinct + 1))
+            # Nothing is known of what follows an unseen word, so only single words count there.
+            weight = np.where(before > 0, PAIR_WEIGHT, 0.0)
+            chance = weight * both / np.maximum(before, 1.0) + (1 - weight) * np.minimum(1.0, (alone + 1) / (tokens + distinct + 1))
             sums = np.add.reduceat(np.log10(chance), first)
             yield pa.RecordBatch.from_arrays([ids, pa.array(sums)], names=rows.names)
 
