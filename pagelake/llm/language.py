@@ -64,18 +64,19 @@ def _presence(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         yield found
 
 
-def _lowered(column: pa.Array) -> pa.Array:
-    return pc.utf8_lower(column.cast(pa.large_string()))
+def _text_slots(column: pa.Array) -> Iterator[np.ndarray]:
+    """The slots of every text of a column, in lower case."""
+    lowered = pa.record_batch({"text": pc.utf8_lower(column.cast(pa.large_string()))})
+    return (slots for _, data, offsets in blocks([lowered], "text") for slots in _presence(data, offsets))
 
 
-def train(texts: list[str], languages: list[str], landmarks: int = 256, ridge: float = 0.1) -> LanguageModel:
-    """Fit on labelled texts; every k-th text is a landmark, so all languages have some."""
+def train(found: list[np.ndarray], languages: list[str], landmarks: int = 256, ridge: float = 0.1) -> LanguageModel:
+    """Fit on the n-gram slots of labelled texts; every k-th text is a landmark, so all languages have some."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((_SLOTS, 0), dtype=np.float32), np.zeros(_SLOTS, dtype=bool), 0.0)
     order = np.argsort(languages, kind="stable")
-    batch = pa.record_batch({"text": _lowered(pa.array([texts[i] for i in order], pa.large_string()))})
-    found = [slots for _, data, offsets in blocks([batch], "text") for slots in _presence(data, offsets)]
+    found = [found[i] for i in order]
     places = np.linspace(0, len(found) - 1, min(landmarks, len(found))).astype(int)
     holders = np.bincount(np.concatenate([found[i] for i in places]), minlength=_SLOTS)
     known = np.flatnonzero(holders)
@@ -109,26 +110,29 @@ def _least_known(found: list[np.ndarray], landmarks: set[int], holders: np.ndarr
     return float(np.mean(holders > 0) + np.quantile(shares, 0.01)) / 2 if shares else 0.0
 
 
-def fit(docs: DataFrame, usable: Column, per_language: int = 400, most: int = 20_000, sample_bytes: int = 4000) -> LanguageModel:
+def fit(docs: DataFrame, usable: Column, per_language: int = 400, most: int = 20_000) -> LanguageModel:
     """Train on a bounded sample of the labelled rows for which ``usable`` holds.
 
     The sample has up to ``per_language`` rows of each ``lang`` value and
-    ``most`` rows in all, picked by a hash of ``doc_id``; of a longer text its
-    first ``sample_bytes`` characters are used. Rows without text or label are
-    not used.
+    ``most`` rows in all, picked by a hash of ``doc_id``. Their whole texts are
+    reduced to n-gram slots where they lie, at most a quarter million numbers
+    each. Rows without text or label are not used; ties between rows with the same
+    ``doc_id`` go by label, then by slots.
     """
     place = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
     picked = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(place)).where(F.col("place") <= per_language)
     picked = picked.orderBy("place", "lang").limit(most).select("doc_id").distinct()
-    rows = (
-        labelled.select("doc_id", "lang", F.substring("text", 1, sample_bytes).alias("text"))
-        .join(F.broadcast(picked), "doc_id")
-        .orderBy("doc_id", "lang", "text")
-        .limit(most)
-        .collect()
-    )
-    return train([r["text"] for r in rows], [r["lang"] for r in rows])
+    chosen = labelled.select("doc_id", "lang", "text").join(F.broadcast(picked), "doc_id")
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, _, _ in blocks(batches, "text"):
+            slots = [found.astype(np.int32).tobytes() for found in _text_slots(batch.column(2))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(slots, pa.binary())], names=["doc_id", "lang", "slots"])
+
+    schema = T.StructType([docs.schema["doc_id"], docs.schema["lang"], T.StructField("slots", T.BinaryType())])
+    rows = chosen.mapInArrow(reduce, schema).orderBy("doc_id", "lang", "slots").limit(most).collect()
+    return train([np.frombuffer(r["slots"], np.int32) for r in rows], [r["lang"] for r in rows])
 
 
 def detect(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -146,16 +150,12 @@ def detect(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, weights, in_landmarks = shared.value.languages, shared.value.weights, shared.value.known
-        for batch in batches:
-            lowered = pa.record_batch({"text": _lowered(batch.column(batch.schema.get_field_index("text")))})
+        for batch, _, _ in blocks(batches, "text"):
             scores, shares = np.zeros((batch.num_rows, max(1, len(languages)))), np.zeros(batch.num_rows)
-            row = 0
-            for _, data, offsets in blocks([lowered], "text"):
-                for slots in _presence(data, offsets):
-                    if languages and len(slots):
-                        scores[row] = weights[slots].sum(axis=0) / np.sqrt(len(slots))
-                        shares[row] = in_landmarks[slots].mean()
-                    row += 1
+            for row, slots in enumerate(_text_slots(batch.column(batch.schema.get_field_index("text")))):
+                if languages and len(slots):
+                    scores[row] = weights[slots].sum(axis=0) / np.sqrt(len(slots))
+                    shares[row] = in_landmarks[slots].mean()
             known = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False) & bool(languages)
             names = np.array(languages or [UNDETERMINED], dtype=object)[scores.argmax(axis=1)]
             names[~known] = UNDETERMINED
