@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from pagelake.llm.tables import texts_of
 from pagelake.llm.text import blocks
 from pagelake.sources.tables import table
 
@@ -163,7 +164,7 @@ def detect(docs: DataFrame, model: LanguageModel) -> DataFrame:
             columns = batch.columns[:-1] + [pa.array(names, pa.string()), pa.array(sure), pa.array(shares)]
             yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in schema.fields])
 
-    return lettered.mapInArrow(score, schema)
+    return texts_of(lettered, "*").mapInArrow(score, schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagelake.llm.tables import by_chunk, runs, stored
+from pagelake.llm.tables import by_chunk, runs, stored, texts_of
 from pagelake.llm.text import BLOCK_BYTES, SPACE_WORDS, blocks, gram_hashes, mix, word_hashes
 from pagelake.sources.tables import table
 
@@ -152,7 +152,7 @@ def _counted(docs: DataFrame, learning: Column, bits: int) -> DataFrame:
             yield lists(1, chunk, words, id_type)
             yield lists(2, chunk, pairs, id_type)
 
-    texts = docs.select("doc_id", "text", F.coalesce(learning, F.lit(False)).alias("learning"))
+    texts = texts_of(docs.withColumn("learning", F.coalesce(learning, F.lit(False))), "doc_id", "text", "learning")
     return texts.mapInArrow(count, schema).repartition(1 << bits, "list")
 
 
@@ -308,7 +308,7 @@ def score(docs: DataFrame, learning: Column) -> DataFrame:
             sums = np.add.reduceat(np.log10(chance), first)
             yield pa.RecordBatch.from_arrays([ids, pa.array(sums)], names=rows.names)
 
-    judged = docs.select("doc_id", "text").mapInArrow(judge, rows)
+    judged = texts_of(docs, "doc_id", "text").mapInArrow(judge, rows)
     fields = {f.name: f for f in parts.schema.fields}
     result = T.StructType([*(fields[n] for n in ("doc_id", "held_out", "n_tokens", "n_known")), T.StructField("logs", T.DoubleType())])
 

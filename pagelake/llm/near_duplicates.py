@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from pagelake.llm.components import components
-from pagelake.llm.tables import by_chunk, small, stored
+from pagelake.llm.tables import by_chunk, small, stored, texts_of
 from pagelake.llm.text import SPACE_WORDS, blocks, gram_hashes, mix, ranges_to_index, word_hashes
 from pagelake.sources.tables import table
 
@@ -175,7 +175,7 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
         return pa.record_batch([*(documents.column(i).combine_chunks() for i in (2, 3, 4)), pa.array(shared[places])], names=result.names)
 
     result = T.StructType([*rows.fields[3:6], T.StructField("shared", T.LongType())])
-    inverted = docs.select("doc_id", "text").mapInArrow(invert, rows)
+    inverted = texts_of(docs, "doc_id", "text").mapInArrow(invert, rows)
     return by_chunk(inverted.repartition(1 << bits, "list").mapInArrow(count, counted), total, result)
 
 
@@ -294,7 +294,7 @@ def _sets_of(docs: DataFrame) -> DataFrame:
                 columns = [batch.column(0), pa.array(np.diff(edges)), pa.array(own, pa.binary()), pa.array(least, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(build, schema)
+    return texts_of(docs, "doc_id", "text").mapInArrow(build, schema)
 
 
 def _shingle_rows(sets: DataFrame, extra: float) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagelake.llm.tables import stored
+from pagelake.llm.tables import stored, texts_of
 from pagelake.llm.text import _LOWER, SPACE_WORDS, blocks, prefix_codes, ranges_to_index, span_hashes, word_spans
 from pagelake.sources.tables import table
 
@@ -131,7 +131,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, e
                         column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(r, t) for r, t in zip(rows, _ARROW)], names=schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    return texts_of(docs, "doc_id", "text").mapInArrow(cut, schema)
 
 
 _ARROW = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from pagelake.llm.tables import texts_of
 from pagelake.llm.text import SPACE_WORDS, blocks, mix, prefix_codes, ranges_to_index, span_hashes, word_spans
 
 LEAST_WORDS = 12
@@ -181,7 +182,7 @@ def collapse_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
             found = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), values).cast(_RUNS)
             yield pa.RecordBatch.from_arrays([batch.column(0), found, texts], names=schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(collapse, schema)
+    return texts_of(docs, "doc_id", "text").mapInArrow(collapse, schema)
 
 
 def _joined_words(data: np.ndarray, first: np.ndarray, last: np.ndarray, own: np.ndarray, count: int) -> pa.Array:

@@ -14,6 +14,18 @@ from pagelake.session import new_work_dir
 
 #: Rows of a few numbers each that are broadcast at most; about 50 MB in memory.
 BROADCAST_ROWS = 1 << 20
+#: Most bytes of texts that reach an Arrow task at once; one longer text comes alone.
+BATCH_BYTES = 4 << 20
+
+
+def texts_of(docs: DataFrame, *columns: str) -> DataFrame:
+    """The given columns, for a task that reads whole texts.
+
+    Spark would send 10,000 texts at once, however long. The session's limit on
+    the bytes of a batch is set to a few MB, and stays so, as the frame runs later.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs.select(*columns)
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
