@@ -9,14 +9,21 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _PLAIN_KEY = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def parse(text: Column | str) -> Column:
-    """VARIANT of a JSON text; NULL when the text is NULL or not valid JSON."""
+    """VARIANT of a JSON text; NULL when the text is NULL or not valid JSON.
+
+    An object may repeat a key; the last value counts. Spark takes such texts
+    for invalid by default, so the session is told to accept them.
+    """
+    session = SparkSession.getActiveSession()
+    if session:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(text)
 
 
@@ -86,9 +93,28 @@ def kind(value: Column | str) -> Column:
     )
 
 
+#: A JSON string, or the end of a whole number written with a fraction. Strings
+#: match first, so nothing inside them is taken for a number.
+_WHOLE_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<=[0-9])\.0+(?=[,}\]]|$)'
+
+
 def canonical(value: Column | str) -> Column:
     """JSON text with sorted keys and normalised numbers, for value comparison."""
-    return F.to_json(value)
+    return F.regexp_replace(F.to_json(value), _WHOLE_NUMBER, "$1")
+
+
+def scalar_text(value: Column | str) -> Column:
+    """A scalar variant as text: strings as they are, numbers as plain decimals.
+
+    Numbers have neither exponent nor needless zeros, so 81, 81.0 and 8.1e1 are
+    all ``81``. NULL for null, objects and arrays.
+    """
+    number = F.to_json(value)
+    exact = F.coalesce(number.try_cast("decimal(38,18)"), number.try_cast("decimal(38,0)")).cast("string")
+    plain = F.when(number.contains("E") | number.contains("e"), F.coalesce(exact, number)).otherwise(number)
+    plain = F.when(plain.contains("."), F.regexp_replace(plain, r"\.?0+$", "")).otherwise(plain)
+    text = F.try_variant_get(value, "$", "string")
+    return F.when(kind(value).isin("integer", "decimal"), plain).when(kind(value).isin("string", "boolean"), text)
 
 
 def to_text(col: Column | str) -> Column:

@@ -8,7 +8,7 @@ payload passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake import sinks
@@ -26,27 +26,30 @@ ATTEMPT_KEY = ["run_id", "attempt", "entity"]
 PAGE_KEY = [*ATTEMPT_KEY, "page_no"]
 
 
-def discover_page_totals(responses: DataFrame) -> DataFrame:
-    """Page total of each attempt and entity from its probe response.
+def probe_findings() -> list[Column]:
+    """What a probe response (``status``, ``body``) says: probe_ok, page_total, error.
 
     probe_ok: status below 400 and a JSON body. A failed probe means one page.
     A JSON body without a 'pagination' key is an error and plans nothing; a
     NULL pageTotal means one page.
     """
-    probes = responses.where(F.col("kind") == "probe")
-    probes = latest_per_key(probes, ATTEMPT_KEY, [F.col("requested_at").desc(), F.col("fetch_id").desc()])
     body = json.parse(F.col("body"))
-    ok = (F.col("status") < 400) & body.isNotNull()
+    ok = F.coalesce((F.col("status") < 400) & body.isNotNull(), F.lit(False))
     has_pagination = json.has_key(body, "pagination")
+    one = F.lit(1).cast("bigint")
     total = json.get(body, "pagination", "pageTotal", type_="bigint")
-    return probes.select(
-        *ATTEMPT_KEY,
-        F.coalesce(ok, F.lit(False)).alias("probe_ok"),
-        F.when(~F.coalesce(ok, F.lit(False)), F.lit(1).cast("bigint"))
-        .when(has_pagination, F.coalesce(total, F.lit(1).cast("bigint")))
-        .alias("page_total"),
-        F.when(F.coalesce(ok, F.lit(False)) & ~has_pagination, F.lit("no pagination")).alias("error"),
-    )
+    return [
+        ok.alias("probe_ok"),
+        F.when(~ok, one).when(has_pagination, F.coalesce(total, one)).alias("page_total"),
+        F.when(ok & ~has_pagination, F.lit("no pagination")).alias("error"),
+    ]
+
+
+def discover_page_totals(responses: DataFrame) -> DataFrame:
+    """Page total of each attempt and entity from its latest probe response."""
+    probes = responses.where(F.col("kind") == "probe")
+    probes = latest_per_key(probes, ATTEMPT_KEY, [F.col("requested_at").desc(), F.col("fetch_id").desc()])
+    return probes.select(*ATTEMPT_KEY, *probe_findings())
 
 
 def plan_pages(totals: DataFrame, specs: dict[str, EntitySpec]) -> DataFrame:
