@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pagelake import sinks
 from pagelake.config import EntitySpec, spec_for
 from pagelake.functions import json
-from pagelake.operators import snapshots
+from pagelake.operators import fields, snapshots
 from pagelake.operators.latest import latest_per_key
 from pagelake.operators.ordinal import global_rank
 from pagelake.session import new_work_dir
@@ -107,6 +107,35 @@ def bronze_refresh_all(spark: SparkSession, tables_dir: str, lake_root: str | No
     return _union(spark, parts)
 
 
+def all_fields_bronze(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Current tables with every field that items ever had, and their values one by one.
+
+    Needs no list of fields: for each entity, one pass over its snapshots finds
+    the columns and types of its table, which is stored at ``<prefix>bronze``.
+    Undated and broken snapshots count as in ``bronze_lenient``. Returns one row
+    per entity, record and value: entity, id, field (a path such as
+    ``stats.pace``) and value as text.
+    """
+    lake, root = tables.lake(spark, tables_dir), _root(spark, lake_root)
+    specs = tables.specs(spark, tables_dir)
+    lineage = ["file_name", "file_date"]
+    parts = []
+    for spec in specs.values():
+        items = snapshots.explode_items(snapshots.snapshot_pages(lake, spec.prefix, "lenient"))
+        key = json.get("item", spec.key_field, type_="bigint").alias("id")
+        parts.append(items.select(F.lit(spec.entity).alias("entity"), key, *lineage, "page_no", "item_pos", "item"))
+    items = _union(spark, parts)
+    found = fields.schemas(items, "entity")
+    newest = latest_per_key(items, ["entity", "id"]).select("entity", "id", *lineage, "item")
+    newest.write.partitionBy("entity").parquet(f"{root}/_newest_items")
+    newest = spark.read.schema(newest.schema).parquet(f"{root}/_newest_items")
+    for name, schema in found.items():
+        table = fields.typed_columns(newest.where(F.col("entity") == name), schema, lineage)
+        sinks.write_table(table, bronze_path(root, specs[name]))
+    whole = newest.select("entity", "id", F.explode(json.as_object("item")).alias("field", "value"))
+    return fields.scalar_values(whole)
+
+
 def _union(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

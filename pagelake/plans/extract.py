@@ -175,25 +175,20 @@ def asset_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("url", paths.image_url(resources[F.col("entity")], F.col("id")))
 
 
-def land_snapshots(
+def attempt_landings(
     spark: SparkSession,
     tables_dir: str,
     entities: list[str] | None = None,
     run_ids: list[int] | None = None,
     retries: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Plan the snapshot objects the recorded runs land.
-
-    For every attempt that was not stopped and every entity, the succeeded
-    planned pages in page order form one object named by the host date. An
-    attempt whose probe errored, or whose planned pages all failed, lands
-    nothing and is reported. One that planned no page lands an empty object. A
-    later attempt replaces a same-name object whole. ``retries`` are answers to
-    repeated page requests, with the columns of the page responses.
-
-    Returns (pages, failures, rejects): the lake rows of the final objects
-    (object_name, page_pos, page_no, run_id, attempt, landed_at, content), the
-    attempts that landed nothing, and the failed pages.
+) -> tuple[DataFrame, DataFrame]:
+    """What every recorded attempt that was not stopped fetches, and the object it lands per entity.
+
+    Returns the outcomes of the planned pages, and one row per attempt and entity:
+    host_date, started_at, landed_at, object_name, n_planned, n_ok and ``failure``,
+    the reason why it lands nothing (its probe errored, or all planned pages
+    failed). ``retries`` are answers to repeated page requests, with the columns
+    of the page responses.
     """
     specs = tables.specs(spark, tables_dir)
     wanted = F.lit(True)
@@ -207,7 +202,7 @@ def land_snapshots(
     attempts = live_attempts(spark, tables_dir)
     totals = discover_page_totals(responses).join(attempts, ["run_id", "attempt"])
     plan = plan_pages(totals.select(*ATTEMPT_KEY, "page_total", "error"), specs)
-    # Three outputs read the outcomes; a reliable checkpoint in the shared
+    # Several outputs read the outcomes; a reliable checkpoint in the shared
     # folder computes them once and cuts the lineage back to the raw logs.
     outcomes = page_outcomes(plan, responses).checkpoint()
     counts = outcomes.groupBy(*ATTEMPT_KEY).agg(
@@ -232,6 +227,29 @@ def land_snapshots(
             .when((F.col("n_planned") > 0) & (F.col("n_ok") == 0), F.lit("every planned page failed")),
         )
     )
+    return outcomes, per_attempt
+
+
+def land_snapshots(
+    spark: SparkSession,
+    tables_dir: str,
+    entities: list[str] | None = None,
+    run_ids: list[int] | None = None,
+    retries: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Plan the snapshot objects the recorded runs land.
+
+    For every attempt that was not stopped and every entity, the succeeded
+    planned pages in page order form one object named by the host date. An
+    attempt whose probe errored, or whose planned pages all failed, lands
+    nothing and is reported. One that planned no page lands an empty object. A
+    later attempt replaces a same-name object whole.
+
+    Returns (pages, failures, rejects): the lake rows of the final objects
+    (object_name, page_pos, page_no, run_id, attempt, landed_at, content), the
+    attempts that landed nothing, and the failed pages.
+    """
+    outcomes, per_attempt = attempt_landings(spark, tables_dir, entities, run_ids, retries)
     failures = per_attempt.where(F.col("failure").isNotNull()).select(*ATTEMPT_KEY, "object_name", "failure")
     winners = latest_per_key(
         per_attempt.where(F.col("failure").isNull()),
