@@ -98,19 +98,19 @@ def failed_pages(outcomes: DataFrame) -> DataFrame:
 
 def page_count_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page total per run attempt and entity, from the recorded probes."""
-    return discover_page_totals(recorded.page_responses(spark, tables_dir))
+    return discover_page_totals(recorded.page_log(spark, tables_dir))
 
 
 def page_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The page requests each attempt must make, with their URLs."""
     specs = tables.specs(spark, tables_dir)
-    return plan_pages(discover_page_totals(recorded.page_responses(spark, tables_dir)), specs)
+    return plan_pages(discover_page_totals(recorded.page_log(spark, tables_dir)), specs)
 
 
 def failed_page_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit of planned page requests that failed."""
     specs = tables.specs(spark, tables_dir)
-    responses = recorded.page_responses(spark, tables_dir)
+    responses = recorded.page_log(spark, tables_dir)
     plan = plan_pages(discover_page_totals(responses), specs)
     return failed_pages(page_outcomes(plan, responses))
 
@@ -196,15 +196,14 @@ def attempt_landings(
         wanted = wanted & F.col("entity").isin(entities)
     if run_ids is not None:
         wanted = wanted & F.col("run_id").isin(run_ids)
-    responses = recorded.page_responses(spark, tables_dir, wanted)
+    responses = recorded.page_log(spark, tables_dir).where(wanted)
     if retries is not None:
         responses = responses.unionByName(retries.where(wanted))
     attempts = live_attempts(spark, tables_dir)
     totals = discover_page_totals(responses).join(attempts, ["run_id", "attempt"])
     plan = plan_pages(totals.select(*ATTEMPT_KEY, "page_total", "error"), specs)
-    # Several outputs read the outcomes; a reliable checkpoint in the shared
-    # folder computes them once and cuts the lineage back to the raw logs.
-    outcomes = page_outcomes(plan, responses).checkpoint()
+    # Several outputs read the outcomes, so they are stored once.
+    outcomes = sinks.stored(page_outcomes(plan, responses), "outcomes")
     counts = outcomes.groupBy(*ATTEMPT_KEY).agg(
         F.count(F.lit(1)).alias("n_planned"), F.count_if("ok").alias("n_ok")
     )
@@ -256,10 +255,12 @@ def land_snapshots(
         "object_name",
         [F.col("started_at").desc(), F.col("run_id").desc(), F.col("attempt").desc()],
     )
-    landed = outcomes.where("ok").join(winners.select(*ATTEMPT_KEY, "object_name", "landed_at"), ATTEMPT_KEY).select(
-        "object_name", "page_no", "run_id", "attempt", "landed_at", F.col("body").alias("content")
+    # Only the keys of the pages are numbered; the bodies join them once.
+    keys = outcomes.where("ok").select(*PAGE_KEY).join(winners.select(*ATTEMPT_KEY, "object_name", "landed_at"), ATTEMPT_KEY)
+    numbered = position_within(keys, ["object_name"], "page_no", "page_pos")
+    landed = outcomes.where("ok").select(*PAGE_KEY, F.col("body").alias("content")).join(numbered, PAGE_KEY).select(
+        "object_name", "page_no", "run_id", "attempt", "landed_at", "content", "page_pos"
     )
-    landed = position_within(landed, ["object_name"], "page_no", "page_pos")
     none = F.lit(None).cast("int")
     empty = winners.where(F.col("n_planned") == 0).select(
         "object_name", none.alias("page_no"), "run_id", "attempt", "landed_at", F.lit("[]").alias("content"), none.alias("page_pos")

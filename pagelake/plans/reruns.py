@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagelake import sinks
 from pagelake.functions import json, paths
 from pagelake.operators import snapshots
 from pagelake.operators.latest import latest_per_key
@@ -97,7 +98,7 @@ def replay_landings(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     specs, lake = tables.specs(spark, tables_dir), tables.lake(spark, tables_dir)
     outcomes, attempts = attempt_landings(spark, tables_dir)
     attempts = attempts.where("failure is null").select("entity", "object_name", "run_id", "attempt", "started_at")
-    landings = landing_order(attempts, lake.select("object_name")).checkpoint()
+    landings = sinks.stored(landing_order(attempts, lake.select("object_name")), "landings")
 
     pages = outcomes.where("ok").join(landings, ["run_id", "attempt", "entity"])
     numbers = position_within(pages.select(*PAGE_KEY), PAGE_KEY[:-1], "page_no", "place")
@@ -111,9 +112,7 @@ def replay_landings(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     for spec in specs.values():
         stored = _items(snapshots.snapshot_pages(lake, spec.prefix, "lenient"), F.lit(spec.entity)).withColumn("since", F.lit(0))
         candidates = candidates.unionByName(stored.join(F.broadcast(replaced), "file_name", "left"))
-    path = new_work_dir(spark, "candidates")
-    candidates.write.parquet(path)
-    candidates = spark.read.schema(candidates.schema).parquet(path)
+    candidates = sinks.stored(candidates, "candidates")
     start = latest_per_key(candidates.where("since = 0"), ["entity", "id"]).select("entity", "id", *ITEM)
     return change_log(candidates, landings), start
 

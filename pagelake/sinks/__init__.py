@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagelake.session import new_work_dir
+
 
 def write_table(df: DataFrame, path: str) -> str:
     """Store a table as Parquet, replacing the previous one at the path."""
@@ -13,6 +15,17 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame to a fresh folder of the cluster's shared one and read it back.
+
+    What follows starts from the files: it does not repeat the work before, and
+    does not depend on the executors that did it.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def flatten_nested(df: DataFrame) -> DataFrame:
     """Nested columns as JSON text, for formats that hold only scalars."""
     cols = []

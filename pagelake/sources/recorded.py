@@ -30,13 +30,22 @@ def once_per_fetch(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["fetch_id"])
 
 
+def page_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probe and page responses as logged, copies included.
+
+    For jobs that keep one response per page anyway: filters reach the scan, and
+    bodies that they do not return are not shuffled.
+    """
+    return tables.table(spark, tables_dir, "page_fetches").select(*PAGE_COLUMNS)
+
+
 def page_responses(spark: SparkSession, tables_dir: str, condition: Column | None = None) -> DataFrame:
     """Probe and page responses, one row per request.
 
     Copies are equal, so a condition is applied before they are dropped and
     reaches the scan.
     """
-    rows = tables.table(spark, tables_dir, "page_fetches").select(*PAGE_COLUMNS)
+    rows = page_log(spark, tables_dir)
     return once_per_fetch(rows if condition is None else rows.where(condition))
 
 
