@@ -49,6 +49,8 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str, most: int = 1_500_000):
+        # Tasks already run side by side; threads of their own would only cost memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(path), most
