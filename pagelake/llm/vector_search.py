@@ -19,15 +19,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pagelake.llm.tables import small, stored
+from pagelake.llm.tables import stored
 from pagelake.sources.tables import table
 
 SCALE = 1024
 SHARD_VECTORS = 4096
 QUERY_VECTORS = 512
 LEAF_VECTORS = 128
-#: Scaled components up to this size can be multiplied and summed in 64 bits.
-LARGEST = 1 << 26
+#: Query blocks that are broadcast at most; each holds up to 512 vectors.
+BROADCAST_BLOCKS = 128
+#: Parts into which shards are dealt when each meets the query blocks in a shuffle.
+SHARD_PARTS = 16
 _BLOCK = "dims int, block long, ids binary, vectors binary"
 
 
@@ -42,7 +44,8 @@ def _scaled(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray
     for dims in np.unique(sizes[sizes > 0]).tolist():
         own = np.flatnonzero(sizes == dims)
         vectors = np.floor(SCALE * values[starts[own][:, None] + np.arange(dims)])
-        good = (np.abs(vectors) <= LARGEST).all(axis=1)  # false for missing and infinite components
+        # False for missing and infinite components, and where products could exceed 64 bits.
+        good = (np.abs(vectors) <= np.floor(np.sqrt(2**62 / dims))).all(axis=1)
         yield dims, ids[own[good]], vectors[good].astype(np.int64)
 
 
@@ -124,19 +127,35 @@ class Tree:
         return scores, ids
 
 
-def nearest(vectors: DataFrame, wanted: Column, k: int = 10) -> DataFrame:
+def _met(shards: DataFrame, asked: DataFrame, most: int) -> DataFrame:
+    """Every shard with every query block of its vector length.
+
+    More than ``most`` query blocks are not broadcast. Then each query block and
+    part of the shards has a key of its own, so that no task gets all shards.
+    """
+    count = asked.count()
+    if count <= most:
+        return shards.join(F.broadcast(asked), "dims")
+    group, part = F.pmod(F.xxhash64("asked"), F.lit(count)), F.pmod(F.xxhash64("block"), F.lit(SHARD_PARTS))
+    shards = shards.select("*", part.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))).alias("group"))
+    asked = asked.select("*", group.alias("group"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARD_PARTS - 1).cast("long"))).alias("part"))
+    return shards.join(asked, ["dims", "group", "part"])
+
+
+def nearest(vectors: DataFrame, wanted: Column, k: int = 10, broadcast_blocks: int = BROADCAST_BLOCKS) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product for each row for which ``wanted`` holds.
 
     Components count as floor(1024 x). Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``; of equal scores the smaller ``vec_id`` comes
     first. Rows with the query's ``vec_id`` are no candidates; other repeated
     rows each take a rank. Rows with a null id or vector, or a component that
-    is null, not finite or beyond 65536, take no part, and vectors only meet
-    those of their own length. Other columns are not used.
+    is null, not finite or so large that a score could exceed 64 bits (for 64
+    components beyond 262,144), take no part, and vectors only meet those of their
+    own length. Other columns are not used.
     """
     queries = stored(_blocks(vectors.where(wanted).select("vec_id", "embedding").dropDuplicates(["vec_id"]), QUERY_VECTORS), "queries")
-    asked = small(queries.select("dims", F.col("block").alias("asked"), F.col("ids").alias("asked_ids"), F.col("vectors").alias("asked_vectors")), rows=128)
-    pairs = _blocks(vectors, SHARD_VECTORS).join(asked, "dims")
+    asked = queries.select("dims", F.col("block").alias("asked"), F.col("ids").alias("asked_ids"), F.col("vectors").alias("asked_vectors"))
+    pairs = _met(_blocks(vectors, SHARD_VECTORS), asked, broadcast_blocks)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least: dict[int, list] = {}

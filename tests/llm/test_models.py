@@ -74,6 +74,14 @@ def test_nearest_vectors_equal_brute_force(spark):
         expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(scores, start=1)]
     assert sorted(found) == expected
     assert vector_search.nearest(rows.where("false"), F.lit(True)).count() == 0
+    shuffled = vector_search.nearest(rows.repartition(3), F.col("vec_id") % 50 == 0, k=10, broadcast_blocks=0)
+    assert sorted(map(tuple, shuffled.collect())) == sorted(found)
+
+
+def test_large_components_take_part(spark):
+    rows = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(5)] + [(9, [70_000.0, 70_000.0])], "vec_id long, embedding array<double>")
+    found = vector_search.nearest(rows, F.col("vec_id") == 1, k=2).collect()
+    assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r.rank)] == [(9, 2 * 1024 * 70_000 * 1024), (4, 1024 * 1024 * 5)]
 
 
 def test_main_text_of_labelled_and_plain_pages(spark):
