@@ -235,9 +235,7 @@ def snapshot_completeness(spark: SparkSession, tables_dir: str, entity: str = "c
         F.count_if(F.col("_cur").between(F.lit(1), F.col("declared_pages"))).alias("_seen")
     )
     objects = _valid_objects(rows, mode="lenient").withColumnRenamed("object_name", "file_name")
-    objects = objects.select("file_name", paths.date_text("file_name", spec.prefix).alias("_dt")).select(
-        "file_name", F.when(paths.calendar_date("_dt").isNotNull(), F.col("_dt")).alias("file_date")
-    )
+    objects = objects.select("file_name", paths.date_text("file_name", spec.prefix).alias("file_date"))
     return (
         objects.join(totals, "file_name", "left")
         .join(seen, "file_name", "left")
@@ -262,7 +260,6 @@ def within_snapshot_duplicates(spark: SparkSession, tables_dir: str, entity: str
     items = snapshots.explode_items(snapshots.pages_of(rows, spec.prefix, "lenient"))
     keyed = items.select(
         "file_name",
-        "file_date",
         "page_no",
         json.get("item", spec.key_field, type_="bigint").alias("id"),
         json.canonical("item").alias("_v"),
@@ -270,13 +267,12 @@ def within_snapshot_duplicates(spark: SparkSession, tables_dir: str, entity: str
     return (
         keyed.groupBy("file_name", "id")
         .agg(
-            F.first("file_date").alias("file_date"),
             F.count(F.lit(1)).cast("int").alias("n"),
             F.count_distinct("_v").cast("int").alias("n_versions"),
             F.min("page_no").cast("int").alias("first_page"),
         )
         .where(F.col("n") > 1)
-        .select("file_name", "file_date", "id", "n", "n_versions", "first_page")
+        .select("file_name", paths.date_text("file_name", spec.prefix).alias("file_date"), "id", "n", "n_versions", "first_page")
     )
 
 
