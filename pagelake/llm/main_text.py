@@ -1,11 +1,12 @@
 """Main text of web pages from a graphical model over the page's element tree.
 
-Every element is content or not. Its own features (tag, text length, share of
-links, what its names and those around it say) speak for either, and so does
-its parent through the chance that a child differs from it. Sum-product message
-passing, once up and once down the tree, gives each element's probability of
-being content given the whole page, and the text of the likely ones is kept.
-The tables of the model are counts over labelled pages.
+Every element is content or not. Its own features (tag, length of its text,
+share of links, long texts before and after it) speak for either, and so do the
+part of the page that its markup names and its parent, through the chance that
+a child differs from it. Sum-product message passing, once up and once down the
+tree, gives each element's probability of being content given the whole page,
+and the text of the likely ones is kept. The tables of the model are counts
+over pages whose markup says which part is the article.
 """
 
 from __future__ import annotations
@@ -41,13 +42,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: What a start tag ends if it is open: the element, and where the search stops.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 #: Tags, and words in class, id and role, that name a part of the page beside its content.
-OTHER_TAGS = frozenset("head nav header footer aside form button select dialog menu object svg canvas figcaption".split()) - {"figcaption"}
+OTHER_TAGS = frozenset("head nav header footer aside form button select dialog menu object svg canvas".split())
 OTHER_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus disclaimer footer "
     "header masthead menu nav navbar navigation newsletter notice pagination popup promo recommended related reply replies search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
 CONTENT_TAGS = frozenset({"article", "main"})
+#: Tags of a page's large parts: a form around one of them wraps the page and asks for nothing itself.
+PART_TAGS = frozenset("article main nav header footer h1".split())
+#: Tags that only group others, and so say nothing about what they hold.
+PLAIN_TAGS = frozenset("page html body div section center table tbody tr td".split())
 CONTENT_WORDS = frozenset("article body content entry main page post story text".split())
 #: Names that tell an element's layout or topic, not what it is: has-sidebar, tag-social.
 _ASIDE = re.compile("(?:has|with|no|without|tag|category)[-_]")
@@ -59,9 +64,12 @@ USUAL_PAGE = (
     + "</article><footer><p>All rights reserved</p></footer></body></html>"
 )
 
-_NAMED = {"none": "named", "content": "named content", "other": "other"}
+_NAMED = {"none": "named", "outside": "named", "content": "named content", "other": "other"}
 _LIMIT = 3.0
 _SURE = 12.0
+#: Characters without links that make a text long, and the share of a page's text that articles need to stand for it.
+_LONG = 60
+_ARTICLE_SHARE = 0.25
 
 
 def _names_other(attributes: str) -> bool:
@@ -72,11 +80,11 @@ def _names_other(attributes: str) -> bool:
 
 
 class Page:
-    """Elements of a page in order: parent, features and region; and its text in parts."""
+    """Elements of a page in order: parent, tag and region; and its text in parts."""
 
     def __init__(self, source: str):
-        self.parents, self.tags, self.regions = [-1], ["page"], ["none"]
-        self.named = [False]
+        self.parents, self.tags = [-1], ["page"]
+        self.names_other = [False]
         self.parts: list[tuple[int, str]] = []
         self.length, self.linked = [0], [0]
         opened, links, at = [("page", 0)], 0, 0
@@ -110,20 +118,16 @@ class Page:
             opened.append((tag, self._element(tag, attributes, opened[-1][1])))
         if at < len(source):
             self._text(opened[-1][1], source[at:], links)
+        self._sum_up()
+        self._find_regions()
 
     def _element(self, tag: str, attributes: str, parent: int) -> int:
         other = "=" in attributes and tag not in ("html", "body") and _names_other(attributes)
         if tag in INLINE and not other:
             return parent
-        region, named = self.regions[parent], self.named[parent] or other
-        if tag in OTHER_TAGS:
-            region = "other"
-        elif tag in CONTENT_TAGS and not other:
-            region, named = "content", False
-        self.named.append(named)
+        self.names_other.append(other)
         self.parents.append(parent)
         self.tags.append(tag)
-        self.regions.append(region)
         self.length.append(0)
         self.linked.append(0)
         return len(self.parents) - 1
@@ -137,22 +141,88 @@ class Page:
         if links:
             self.linked[element] += size
 
-    def features(self) -> list[tuple[str, str, str]]:
-        """Per element: its tag, its region, and a class of text length and link share.
+    def _sum_up(self) -> None:
+        """Text and links of whole subtrees, and which elements hold a large part of the page."""
+        self.all_length, self.all_linked = list(self.length), list(self.linked)
+        self.holds_part = [False] * len(self.parents)
+        for x in range(len(self.parents) - 1, 0, -1):  # an element's children come after it
+            parent = self.parents[x]
+            self.all_length[parent] += self.all_length[x]
+            self.all_linked[parent] += self.all_linked[x]
+            if self.holds_part[x] or self.tags[x] in PART_TAGS:
+                self.holds_part[parent] = True
+
+    def _find_regions(self) -> None:
+        """What the markup says of each element.
+
+        ``content`` is within an article, or within a main element if articles
+        hold little of the text. Then everything else is ``outside``. ``other``
+        is a part of another kind. Articles among such parts, like readers'
+        comments, count only where the page has no others.
+        """
+        size = range(1, len(self.parents))
+        apart = [False] * len(self.parents)
+        other = [tag in OTHER_TAGS and not (tag == "form" and held) for tag, held in zip(self.tags, self.holds_part)]
+        for x in size:
+            apart[x] = apart[self.parents[x]] or other[x] or self.names_other[x]
+        plain = [n - linked for n, linked in zip(self.all_length, self.all_linked)]
+        all_plain = plain[0] - sum(plain[x] for x in size if other[x] and not apart[self.parents[x]])
+        starts: set[int] = set()
+        for tag, anywhere in (("article", False), ("main", False), ("main", True), ("article", True)):
+            found = {x for x in size if self.tags[x] == tag and not self.names_other[x] and (anywhere or not apart[x])}
+            held = sum(plain[x] for x in found)
+            if held and (anywhere or held >= _ARTICLE_SHARE * all_plain):
+                starts = found
+                break
+        self.regions, self.named = ["outside" if starts else "none"] * len(self.parents), [False] * len(self.parents)
+        for x in size:
+            parent = self.parents[x]
+            if x in starts and (self.regions[parent] != "content" or not self.named[parent]):
+                self.regions[x] = "content"
+            else:
+                self.regions[x] = "other" if other[x] else self.regions[parent]
+                self.named[x] = self.named[parent] or self.names_other[x]
+
+    def _near(self) -> list[int]:
+        """On how many sides an element, or else the closest one around it, has a long text beside it."""
+        size = len(self.parents)
+        long = [n - linked >= _LONG and 2 * linked < n for n, linked in zip(self.all_length, self.all_linked)]
+        near = [0] * size
+        for order in (range(1, size), range(size - 1, 0, -1)):
+            passed = [False] * size
+            for x in order:
+                near[x] += passed[self.parents[x]]
+                passed[self.parents[x]] |= long[x]
+        for x in range(1, size):
+            near[x] = near[x] or near[self.parents[x]]
+        return near
+
+    def features(self) -> list[tuple[str, str, str, str]]:
+        """Per element: its region, its tag, a class of text length and link share, and long texts beside it.
 
         Within elements whose names speak of something else, a content region is
-        called ``named content`` and a plain one ``named``.
+        called ``named content`` and a plain one ``named``. Headings are one tag,
+        and a tag that mostly holds links is one of its own.
         """
-        return [
-            (tag, _NAMED[region] if named else region, f"{min(n, 400).bit_length() // 2}:{3 * linked // n if n else 0}")
-            for tag, region, named, n, linked in zip(self.tags, self.regions, self.named, self.length, self.linked)
-        ]
+        found = []
+        for x, near in enumerate(self._near()):
+            tag, n = self.tags[x], self.length[x]
+            tag = "" if tag in PLAIN_TAGS else "heading" if len(tag) == 2 and tag[0] == "h" and tag[1] in "123456" else tag
+            if tag and 2 * self.all_linked[x] > self.all_length[x]:
+                tag += " of links"
+            region = _NAMED[self.regions[x]] if self.named[x] and self.regions[x] in _NAMED else self.regions[x]
+            found.append((region, tag, f"{min(n, 400).bit_length() // 2}:{3 * self.linked[x] // n}" if n else "", str(near)))
+        return found
 
     def text(self, keep: list[bool]) -> str:
         """The kept elements' text; white space, and any border of a block, is one space."""
         return " ".join("".join(t for element, t in self.parts if element < 0 or keep[element]).split())
 
 
+#: Kinds of features. The region is what labels a page, so only its names are learned from.
+KINDS = ("region", "tag", "text", "near")
+
+
 def counts_of(page: Page) -> Counter:
     """What a labelled page adds to the model's tables.
 
@@ -164,8 +234,8 @@ def counts_of(page: Page) -> Counter:
     found: Counter = Counter()
     for label, parent, features in zip(labels, page.parents, page.features()):
         found["label", "", label] += 1
-        for kind, value in zip(("tag", "region", "text"), features):
-            found[kind, value, label] += 1
+        for kind, value in zip(KINDS, features):
+            found[kind, value, label] += value != ""
         if parent >= 0:
             found["child", str(int(labels[parent])), label] += 1
     return found
@@ -177,11 +247,11 @@ class ContentModel:
     def __init__(self, counts: dict[tuple[str, str, bool], int]):
         counts = counts or counts_of(Page(USUAL_PAGE))
         total = {label: counts.get(("label", "", label), 0) + 2 for label in (False, True)}
-        self.odds: dict[tuple[str, str], float] = {("region", "other"): -_SURE, ("region", "content"): _SURE / 2}
+        self.odds: dict[tuple[str, str], float] = {("region", "other"): -_SURE, ("region", "outside"): -_SURE, ("region", "content"): _SURE / 2}
         # Names speak against content as far as the labelled pages have such elements outside of it.
         inside, outside = (counts.get(("region", value, label), 0) for value, label in (("named content", True), ("named", False)))
-        self.odds["region", "named"] = self.odds["region", "named content"] = -2 * _LIMIT * (outside + 1) / (inside + outside + 1)
-        for kind, value in {(k, v) for k, v, _ in counts if k in ("tag", "text") and v not in ("page", "html", "body")}:
+        self.odds["region", "named"] = self.odds["region", "named content"] = -_SURE * (outside + 1) / (inside + outside + 1)
+        for kind, value in {(k, v) for k, v, _ in counts if k in KINDS[1:]}:
             rate = [(counts.get((kind, value, label), 0) + 1) / total[label] for label in (False, True)]
             self.odds[kind, value] = max(-_LIMIT, min(_LIMIT, log(rate[1] / rate[0])))
         self.child = []
@@ -192,20 +262,23 @@ class ContentModel:
 
     def content(self, page: Page) -> list[bool]:
         """Whether each element is content with a probability of more than a half."""
-        odds, get = self.odds, self.odds.get
-        own = [exp(get(("tag", a), 0.0) + get(("region", b), 0.0) + get(("text", c), 0.0)) for a, b, c in page.features()]
+        get = self.odds.get
+        own = [exp(sum(get(feature, 0.0) for feature in zip(KINDS, features))) for features in page.features()]
+        return [b > 1 for b in self.marginals(page.parents, own)]
+
+    def marginals(self, parents: list[int], own: list[float]) -> list[float]:
+        """Each element's odds of being content given the whole tree, from the odds of its own features."""
         (stay0, to1), (to0, stay1) = self.child
         below, upward = list(own), [1.0] * len(own)
-        for x in range(len(own) - 1, 0, -1):  # an element's children come after it
+        for x in range(len(own) - 1, 0, -1):
             b = below[x]
             upward[x] = (to0 + stay1 * b) / (stay0 + to1 * b)
-            parent = page.parents[x]
-            below[parent] = min(1e100, max(1e-100, below[parent] * upward[x]))
+            below[parents[x]] = min(1e100, max(1e-100, below[parents[x]] * upward[x]))
         belief = below
         for x in range(1, len(own)):
-            above = belief[page.parents[x]] / upward[x]
+            above = belief[parents[x]] / upward[x]
             belief[x] = min(1e100, max(1e-100, belief[x] * (to1 + stay1 * above) / (stay0 + to0 * above)))
-        return [b > 1 for b in belief]
+        return belief
 
 
 def fit(pages: DataFrame, sample: int = 2000) -> ContentModel:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -114,6 +115,52 @@ def test_names_do_not_decide_alone_what_is_content(spark):
         assert found == dict.fromkeys(range(5), long)
 
 
+#: A page like those of most sites, from which the model learns in the next test.
+TEMPLATE = (
+    "<html><head><title>T</title></head><body><nav><ul><li><a href=/a>Home</a></li><li><a href=/b>News</a></li></ul></nav><div class=ad>Buy this now, it is cheap.</div>"
+    "<article><h1>A title</h1><p>{0}</p><p>Short one.</p><p>{0}{0}</p><p>{0}</p></article><footer>(c) somebody, all rights reserved</footer></body></html>"
+)
+
+
+def test_main_text_on_other_templates(spark):
+    long = "Some long sentence that goes on for a while, with a few more words. "
+    text, article = long.strip(), f"<article><h1>T</h1><p>{long}</p></article>"
+    whole = f"T {text}"
+    menu, foot = "<nav><a href=/>Home</a></nav>", "<footer>(c)</footer>"
+    cases = [
+        (f"{menu}{article}<div class='right-rail'><p>{long}</p></div>{foot}", whole),
+        (f"{menu}{article}<div class='legal'>{long}</div>", whole),
+        (f"{article}<section><h3>Readers say</h3><div><p>{long}</p></div><div><p>{long}</p></div></section>", whole),
+        (f"<main>{article}<div><p>{long}</p></div></main>", whole),
+        (f"{article}<div class='comments'><article><p>{long}</p></article></div>", whole),
+        (f"<div>{menu}<div><h1>T</h1><p>{long}</p><h2>More</h2><ul><li>A point<li>Two</ul><p>{long}</p></div>{foot}</div>", f"{whole} More A point Two {text}"),
+        (f"<p>{long}</p><h2>More</h2><ul><li>A point</ul><p>{long}</p>", f"{text} More A point {text}"),
+        (f"<form action=/all>{menu}<div><h1>T</h1><p>{long}</p></div><input name=q>{foot}</form>", whole),
+        (f"<div><p>{long}</p><form><p>Your name</p><button>Send</button></form><p>{long}</p></div>", f"{text} {text}"),
+        (f"<div><p>{long}</p><div class='newsletter'><p>{long}</p></div><p>{long}</p></div>", f"{text} {text}"),
+    ]
+    learned = spark.createDataFrame([(i, "u", TEMPLATE.format(long)) for i in range(20)], "page_id long, url string, html string")
+    pages = spark.createDataFrame([(i, "u", f"<body>{body}</body>") for i, (body, _) in enumerate(cases)], learned.schema)
+    found = {r["page_id"]: r["text"] for r in main_text.main_text(pages, main_text.fit(learned)).collect()}
+    assert found == {i: expected for i, (_, expected) in enumerate(cases)}
+    assert main_text.main_text(pages.limit(0), main_text.fit(pages.limit(0))).collect() == []
+
+
+def test_marginals_equal_enumeration():
+    rng = random.Random(3)
+    model = main_text.ContentModel({})
+    for _ in range(30):
+        size = rng.randint(1, 8)
+        parents = [-1] + [rng.randrange(x) for x in range(1, size)]
+        own = [np.exp(rng.uniform(-3, 3)) for _ in parents]
+        sums = np.zeros((size, 2))
+        for labels in itertools.product((0, 1), repeat=size):
+            weight = np.prod([o if y else 1 for o, y in zip(own, labels)]) * np.prod([model.child[labels[p]][y] for p, y in zip(parents[1:], labels[1:])])
+            for x, label in enumerate(labels):
+                sums[x, label] += weight
+        assert np.allclose(model.marginals(parents, own), sums[:, 1] / sums[:, 0])
+
+
 #: Credentials made up for the test.
 KEYS = [f"{random.Random(i).getrandbits(160):040x}" for i in range(60)]
 
