@@ -2,10 +2,10 @@
 
 One classifier sees only the content: how often short runs of character kinds
 occur, and how varied the words are. The other sees only what is known about
-the page: source, language and length. Starting from the labelled documents,
-each round lets either label the unlabelled ones it is surest of for the other.
-Both are then calibrated on labelled rows that neither learned from, and their
-log-odds are combined.
+the page: source, language and length. Starting from a sample of the labelled
+documents, each round lets both score the whole corpus, and either labels the
+documents it is surest of for the other. Both are then calibrated on labelled
+rows that neither learned from, and their log-odds are combined.
 """
 
 from __future__ import annotations
@@ -15,15 +15,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagelake.llm.tables import texts_of
 from pagelake.llm.text import SPACE_WORDS, blocks, mix, word_hashes
 from pagelake.sources.tables import table
 
 CONTENT_SLOTS = 512
 PAGE_SLOTS = 128
+#: Log-odds from which a view may label a document for the other.
+SURE = 2.0
 
 #: Kinds of bytes: white space, small and capital letters, digits, beyond ASCII, and each mark by itself.
 _KINDS = np.arange(256, dtype=np.uint32)
@@ -90,68 +93,104 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(odds @ self.combine, -30, 30)))
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = 5, taught: int = 40, ridge: tuple[float, float] = (0.5, 5.0)) -> QualityModel:
-    """Train on rows labelled 1 or 0; -1 marks unlabelled rows.
+def _rows(docs: DataFrame) -> DataFrame:
+    """What both views are made from; ``text_key`` is the same for equal texts."""
+    return texts_of(docs.withColumns({
+        "text_key": F.xxhash64("text"), "source_code": F.xxhash64(F.lit(1), "source"), "lang_code": F.xxhash64(F.lit(2), "lang")
+    }), "doc_id", "label", "text", "text_key", "source_code", "lang_code")
 
-    Every fourth labelled row is kept for calibration. Per round each view
-    hands its ``taught`` surest rows to the other, in the classes' proportion.
-    With fewer than two labels of a class, every document scores one half.
-    """
-    labelled = np.flatnonzero(labels >= 0)
-    kept, learned = labelled[3::4], np.setdiff1d(labelled, labelled[3::4])
-    if min(np.count_nonzero(labels[s] == y) for s in (kept, learned) for y in (0, 1)) < 1:
-        return QualityModel(np.zeros(views[0].shape[1]), np.zeros(views[1].shape[1]), np.zeros(3))
-    good_share = float((labels[learned] == 1).mean())
-    known = [np.where(np.isin(np.arange(len(labels)), learned), labels, -1) for _ in views]
-    free = labels < 0
-    for turn in range(rounds + 1):
-        weights = [logistic(v[k >= 0], k[k >= 0] == 1, r) for v, k, r in zip(views, known, ridge)]
-        if turn == rounds:
-            break
-        for own, other in ((0, 1), (1, 0)):
-            waiting = np.flatnonzero(free & (known[other] < 0))
-            odds = views[own][waiting] @ weights[own]
-            order = np.argsort(odds, kind="stable")
-            good = round(taught * good_share)
-            surest = [(order[::-1][:good], 1, odds > 2), (order[: taught - good], 0, odds < -2)]
-            for rows, label, sure in surest:
-                known[other][waiting[rows[sure[rows]]]] = label
-    odds = np.stack([np.clip(v[kept] @ w, -30, 30) for v, w in zip(views, weights)] + [np.ones(len(kept))], axis=1)
-    return QualityModel(*weights, logistic(odds, labels[kept] == 1, 0.1))
-
-
-def _viewed(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """The score of every row, or without a model both its views, with ``doc_id`` and ``label``."""
-    fields = [docs.schema["doc_id"], docs.schema["label"]]
-    result = [T.StructField("score", T.DoubleType())] if model else [T.StructField(n, T.BinaryType()) for n in ("content", "page")]
-    schema = T.StructType(fields + result)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+def _views(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    codes = np.stack([batch.column(i).to_numpy() for i in (4, 5)], axis=1)
+    return content_view(data, offsets), page_view(codes, np.diff(offsets))
+
+
+def _sampled(docs: DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Views, labels and text keys of the given few documents."""
 
     def view(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in blocks(batches, "text"):
-            codes = np.stack([batch.column(i).to_numpy() for i in (3, 4)], axis=1)
-            content, page = content_view(data, offsets), page_view(codes, np.diff(offsets))
-            if shared.value:
-                found = [pa.array(shared.value.score(content, page), pa.float64())]
-            else:
-                found = [pa.array([row.tobytes() for row in rows], pa.binary()) for rows in (content, page)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *found], names=schema.names)
+            found = [pa.array([row.tobytes() for row in rows], pa.binary()) for rows in _views(batch, data, offsets)]
+            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(3), *found], names=["label", "text_key", "content", "page"])
+
+    rows = _rows(docs).mapInArrow(view, "label int, text_key long, content binary, page binary").collect()
+    rows.sort(key=lambda r: (r["text_key"], r["page"], r["label"]))
+    return _unpacked(rows), np.array([r["label"] for r in rows], dtype=int), np.array([r["text_key"] for r in rows], dtype=np.int64)
+
+
+def _unpacked(rows: list) -> list[np.ndarray]:
+    return [np.array([np.frombuffer(r[n], np.float32) for r in rows]).reshape(len(rows), size) for n, size in (("content", CONTENT_SLOTS + 2), ("page", PAGE_SLOTS + 1))]
 
-    return docs.select("doc_id", "label", "text", F.xxhash64(F.lit(1), "source"), F.xxhash64(F.lit(2), "lang")).mapInArrow(view, schema)
 
+def surest(docs: DataFrame, weights: list[np.ndarray], taken: list[np.ndarray], wanted: tuple[int, int]) -> DataFrame:
+    """The documents of the whole corpus that either view is surest of.
 
-def fit(docs: DataFrame, labels: DataFrame, labelled: int = 4000, unlabelled: int = 2000) -> QualityModel:
-    """Co-train on bounded samples of the rows with and without a ``quality`` label, picked by a hash of ``doc_id``."""
+    Gives ``teacher`` (0 content, 1 page), ``label``, ``odds``, ``text_key`` and both
+    views; at most ``wanted`` rows for each teacher and label (poor, good). Equal
+    texts count once, and those in ``taken`` (one array per teacher) not at all.
+    Each task passes on its own surest rows only.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[tuple[int, int], list[tuple]] = {(t, y): [] for t in (0, 1) for y in (0, 1)}
+        for batch, data, offsets in blocks(batches, "text"):
+            views, keys = _views(batch, data, offsets), batch.column(3).to_numpy()
+            for (teacher, label), rows in best.items():
+                odds = (views[teacher] @ weights[teacher]) * (1 if label else -1)
+                full = len(rows) == wanted[label]
+                may = np.flatnonzero((odds > SURE) & (odds >= (rows[-1][0] if full and rows else SURE)) & ~np.isin(keys, taken[teacher]))
+                may = may[np.lexsort((keys[may], -odds[may]))]
+                may = may[np.sort(np.unique(keys[may], return_index=True)[1])][: wanted[label]]
+                rows += [(float(odds[i]), int(keys[i]), views[0][i].tobytes(), views[1][i].tobytes()) for i in may]
+                rows.sort(key=lambda r: (-r[0], r[1]))
+                seen: set[int] = set()
+                rows[:] = [r for r in rows if not (r[1] in seen or seen.add(r[1]))][: wanted[label]]
+        found = [(teacher, label, *row) for (teacher, label), rows in best.items() for row in rows]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["teacher", "label", "odds", "text_key", "content", "page"])
+
+    rows = _rows(docs).mapInArrow(choose, "teacher long, label long, odds double, text_key long, content binary, page binary")
+    most = F.when(F.col("label") == 1, wanted[1]).otherwise(wanted[0])
+
+    def first(rows: DataFrame, *group, most=most) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("teacher", "label", *group).orderBy(F.desc("odds"), "text_key", "page"))
+        return rows.withColumn("place", place).where(F.col("place") <= most).drop("place")
+
+    # Groups of texts come first, so that no task meets the surest rows of all others.
+    return first(first(first(rows, "text_key", most=1), F.pmod("text_key", F.lit(64))))
+
+
+def fit(docs: DataFrame, labels: DataFrame, labelled: int = 4000, rounds: int = 5, taught: int = 40) -> QualityModel:
+    """Co-train from at most ``labelled`` documents with a ``quality`` label, picked by a hash of ``doc_id``.
+
+    Every fourth of them is kept for calibration. All other documents count as
+    unlabelled. Per round each view hands its ``taught`` surest documents of the
+    whole corpus to the other, in the classes' proportion. With too few labels
+    of a class, every document scores one half.
+    """
     docs = docs.select("doc_id", "text", "source", "lang")
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
-    place = F.xxhash64("doc_id")
-    chosen = known.orderBy(place, "doc_id").limit(labelled)
-    others = docs.select("doc_id").where("doc_id is not null").join(known, "doc_id", "left_anti").distinct().orderBy(place, "doc_id").limit(unlabelled)
-    chosen = chosen.unionByName(others.withColumn("label", F.lit(-1)))
-    rows = _viewed(docs.join(F.broadcast(chosen), "doc_id"), None).collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["content"]))
-    views = [np.array([np.frombuffer(r[n], np.float32) for r in rows]).reshape(len(rows), size) for n, size in (("content", CONTENT_SLOTS + 2), ("page", PAGE_SLOTS + 1))]
-    return co_train(views, np.array([r["label"] for r in rows], dtype=int))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
+    views, label, keys = _sampled(docs.join(F.broadcast(chosen), "doc_id"))
+    kept = np.arange(len(label)) % 4 == 3
+    if min(np.count_nonzero(label[rows] == y) for rows in (kept, ~kept) for y in (0, 1)) < 1:
+        return QualityModel(np.zeros(CONTENT_SLOTS + 2), np.zeros(PAGE_SLOTS + 1), np.zeros(3))
+    good = round(taught * float(label[~kept].mean()))
+    learned = [(view[~kept], label[~kept] == 1) for view in views]
+    taken = [keys, keys]
+    for turn in range(rounds + 1):
+        weights = [logistic(rows, good_ones, ridge) for (rows, good_ones), ridge in zip(learned, (0.5, 5.0))]
+        if turn == rounds:
+            break
+        found = surest(docs.withColumn("label", F.lit(0)), weights, taken, (taught - good, good)).collect()
+        for teacher in (0, 1):
+            own = sorted((r for r in found if r["teacher"] == teacher), key=lambda r: (r["label"], r["text_key"]))
+            if own:
+                rows, good_ones = learned[1 - teacher]
+                learned[1 - teacher] = np.concatenate([rows, _unpacked(own)[1 - teacher]]), np.append(good_ones, [r["label"] == 1 for r in own])
+                taken[teacher] = np.append(taken[teacher], [r["text_key"] for r in own])
+    odds = np.stack([np.clip(v[kept] @ w, -30, 30) for v, w in zip(views, weights)] + [np.ones(kept.sum())], axis=1)
+    return QualityModel(*weights, logistic(odds, label[kept] == 1, 0.1))
 
 
 def quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -160,7 +199,15 @@ def quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Null texts count as empty, null sources and languages as values of their
     own. Repeated rows stay repeated; other columns are not used.
     """
-    return _viewed(docs.drop("label").withColumn("label", F.lit(0)), model).select("doc_id", "score")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in blocks(batches, "text"):
+            scores = pa.array(shared.value.score(*_views(batch, data, offsets)), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), scores], names=["doc_id", "score"])
+
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("score", T.DoubleType())])
+    return _rows(docs.select("doc_id", "text", "source", "lang").withColumn("label", F.lit(0))).mapInArrow(score, schema)
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -62,6 +62,30 @@ def test_quality_of_unseen_texts(spark):
     assert {r["score"] for r in quality.quality(docs, unlabelled).collect()} == {0.5}
 
 
+def test_pseudo_labels_come_from_the_whole_corpus(spark):
+    rng = random.Random(5)
+    rows = [(i, invented(rng, SPEECH["aa"], rng.randint(3, 40)) + "!" * rng.randint(0, 30), f"src{i % 5}", None) for i in range(300)]
+    rows += [(1000 + i, rows[7][1], "src2", None) for i in range(50)] + [(2000, None, None, None), (2001, "", "src1", "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").withColumn("label", F.lit(0)).repartition(5)
+    weights = [np.random.default_rng(1).normal(0, 9, quality.CONTENT_SLOTS + 2), np.random.default_rng(2).normal(0, 3, quality.PAGE_SLOTS + 1)]
+    views, _, keys = quality._sampled(docs)
+    for view, own in zip(views, weights):
+        own[-1] -= np.mean(view @ own)
+        own *= 6 / np.std(view @ own)  # so that both labels occur
+    taken = [keys[:40], keys[100:110]]
+    found = quality.surest(docs, weights, taken, (6, 14)).collect()
+    for teacher in (0, 1):
+        odds = views[teacher] @ weights[teacher]
+        for label, wanted in ((0, 6), (1, 14)):
+            best = {}
+            for key, sure in zip(keys.tolist(), (odds if label else -odds).tolist()):
+                if sure > quality.SURE and key not in taken[teacher]:
+                    best[key] = max(sure, best.get(key, sure))
+            expected = sorted((-round(sure, 6), key) for key, sure in best.items())[:wanted]
+            own = sorted((-round(r["odds"], 6), r["text_key"]) for r in found if (r["teacher"], r["label"]) == (teacher, label))
+            assert own == expected and expected
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = {i: rng.normal(0, 0.2, 8).round(1).tolist() for i in range(700)}  # rounded, so that scores tie
