@@ -41,17 +41,14 @@ def snapshot_dates(lake: DataFrame, spec: EntitySpec) -> DataFrame:
     return parsed.where(F.col("_arr").isNotNull() | F.col("_page").isNotNull()).select("file_date").distinct()
 
 
-def record_versions(spark: SparkSession, tables_dir: str, entity: str = "clubs") -> DataFrame:
-    """Type-2 history: one row per id and version with its validity interval.
+def versions(day: DataFrame, spec: EntitySpec) -> DataFrame:
+    """One row per id and version with its validity interval, from the items of each date.
 
     A version starts at an id's first date and wherever its item differs from
     the previous date it appeared on; dates where the id is absent change
     nothing. Rows per id are bounded by the number of snapshot dates.
     """
-    spec = spec_for(tables.specs(spark, tables_dir), entity)
-    key = spec.key_field
-    day = day_items(tables.lake(spark, tables_dir), spec)
-    fields = spec.compared_fields
+    key, fields = spec.key_field, spec.compared_fields
     by_date = Window.partitionBy(key).orderBy("file_date")
     with_prev = day.select(
         key,
@@ -69,6 +66,12 @@ def record_versions(spark: SparkSession, tables_dir: str, entity: str = "clubs")
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def record_versions(spark: SparkSession, tables_dir: str, entity: str = "clubs") -> DataFrame:
+    """Type-2 history of an entity: see ``versions``."""
+    spec = spec_for(tables.specs(spark, tables_dir), entity)
+    return versions(day_items(tables.lake(spark, tables_dir), spec), spec)
+
+
 def snapshot_diff(spark: SparkSession, tables_dir: str, entity: str = "clubs") -> DataFrame:
     """Ids added, removed or changed between consecutive snapshot dates.
 

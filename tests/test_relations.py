@@ -54,6 +54,19 @@ def test_players_with_names(spark, store):
     }
 
 
+def test_ratings_point_to_the_versions_of_their_date(spark, store, scratch):
+    none = (None, None)
+    assert rows_of(relations.star_schema(spark, store(), f"{scratch}/star")) == [
+        ("2024-07-01", 1, 80.0, 7, "2024-07-01", *none, *none),
+        ("2024-07-01", 2, None, *none, *none, *none),
+        ("2024-07-02", 1, 81.5, 8, "2024-07-01", 5, None, *none),
+        ("2024-07-03", 1, None, *none, 5, None, *none),
+        ("2024-07-03", 2, 70.0, 7, "2024-07-03", *none, *none),
+    ]
+    clubs = spark.read.parquet(f"{scratch}/star/clubs").select("id", "valid_from", "valid_to", "name")
+    assert rows_of(clubs) == [(7, "2024-07-01", "2024-07-03", "Old"), (7, "2024-07-03", None, "New"), (8, "2024-07-01", None, "Eight")]
+
+
 def test_moves_carry_the_names_of_their_date(spark, store):
     assert rows_of(relations.player_transfers(spark, store())) == [
         (1, "2024-07-02", "2024-07-01", 7, 8, "Old", "Eight"),
